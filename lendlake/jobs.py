@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.plans import gold
+from lendlake.plans import applications, batch, delinquency, gold, loanbook, quality
 from lendlake.plans.silver import Silver
-from lendlake.sources import read_extracts
+from lendlake.sources import job_dir, read_extract, read_extracts
 
 
 def _silver(spark: SparkSession, source_dir: str) -> Silver:
@@ -71,3 +71,324 @@ def delinquency_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _silver(spark, source_dir)
     return gold.delinquency_rate(s.loan_applications, s.disbursements_typed,
                                  s.installments_typed, gold.DEFAULT_CUTOFF)
+
+
+# --- layers and end-to-end batch ----------------------------------------------------
+
+def ingest_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and columns of each raw extract, read as text."""
+    return batch.ingest_bronze(read_extracts(spark, source_dir))
+
+
+def build_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the four clean tables and two quarantines; report their row counts."""
+    root = job_dir(spark, source_dir, "silver")
+    _, counts = batch.store_silver(spark, read_extracts(spark, source_dir), root)
+    return batch.counts_frame(spark, counts)
+
+
+def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store silver, publish the star schema views and stack the three metrics."""
+    root = job_dir(spark, source_dir, "silver")
+    store, _ = batch.store_silver(spark, read_extracts(spark, source_dir), root)
+    return batch.build_gold(spark, store)
+
+
+def lending_batch_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole batch: stored silver, quarantines, metric tables and sorted metric CSV files."""
+    root = job_dir(spark, source_dir, "batch")
+    return batch.run_batch(spark, read_extracts(spark, source_dir), root)
+
+
+def strict_referential_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stricter silver that also quarantines applications of unknown customers, cascading."""
+    root = job_dir(spark, source_dir, "strict_silver")
+    return batch.strict_referential_cleaning(spark, read_extracts(spark, source_dir), root)
+
+
+# --- schedules and loan book ----------------------------------------------------------
+
+def installment_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flat-interest repayment schedule of each clean loan."""
+    return loanbook.installment_schedule(_silver(spark, source_dir).disbursements)
+
+
+def schedule_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extracted installments against the expected schedule, per clean loan."""
+    s = _silver(spark, source_dir)
+    return loanbook.schedule_reconciliation(s.disbursements, s.installments)
+
+
+def expected_interest_income(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scheduled installments, amount and interest per due month."""
+    return loanbook.expected_interest_income(_silver(spark, source_dir).disbursements)
+
+
+def loan_book_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One status line per clean loan at 2026-01-15."""
+    s = _silver(spark, source_dir)
+    return loanbook.loan_book_snapshot(s.disbursements, s.installments_typed)
+
+
+def days_past_due_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans and overdue money per days-past-due bucket at 2026-01-15."""
+    s = _silver(spark, source_dir)
+    return loanbook.days_past_due_aging(s.disbursements, s.installments_typed)
+
+
+def roll_rate_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans moving between days-past-due buckets from 2025-12-31 to 2026-01-31."""
+    s = _silver(spark, source_dir)
+    return loanbook.roll_rate_matrix(s.disbursements, s.installments_typed)
+
+
+def vintage_delinquency_curve(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delinquent share per disbursement-month cohort and months on book."""
+    s = _silver(spark, source_dir)
+    return loanbook.vintage_delinquency_curve(s.disbursements, s.installments_typed)
+
+
+def first_payment_default(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First installments unpaid 30 days after falling due, by disbursement month."""
+    s = _silver(spark, source_dir)
+    return loanbook.first_payment_default(s.disbursements, s.installments_typed)
+
+
+def collections_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cash collected per payment month."""
+    return loanbook.collections_by_month(_silver(spark, source_dir).installments)
+
+
+def expected_vs_collected_by_due_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money due versus collected by 2026-01-15, per due month."""
+    return loanbook.expected_vs_collected_by_due_month(_silver(spark, source_dir).installments)
+
+
+def late_payment_days_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Histogram of payment days relative to the due date."""
+    return loanbook.late_payment_days_distribution(_silver(spark, source_dir).installments)
+
+
+def next_due_installment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next due date after 2026-01-15 and the money due then, per loan."""
+    return loanbook.next_due_installment(_silver(spark, source_dir).installments)
+
+
+def portfolio_outstanding_by_month_end(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unpaid scheduled money on the book at each month end of 2025 and January 2026."""
+    s = _silver(spark, source_dir)
+    return loanbook.portfolio_outstanding_by_month_end(s.disbursements, s.installments_typed)
+
+
+def fully_paid_loans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of loans paid in full by 2026-01-15, by product."""
+    s = _silver(spark, source_dir)
+    return loanbook.fully_paid_loans(s.loan_applications, s.disbursements, s.installments_typed)
+
+
+# --- delinquency views ----------------------------------------------------------------
+
+def delinquency_rate_by_due_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delinquency at 2026-01-15 by the month installments fell due."""
+    s = _silver(spark, source_dir)
+    return delinquency.delinquency_rate_by_due_month(s.loan_applications, s.disbursements_typed,
+                                                     s.installments_typed)
+
+
+def amount_weighted_delinquency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money overdue over money due at 2026-01-15, by product."""
+    s = _silver(spark, source_dir)
+    return delinquency.amount_weighted_delinquency(s.loan_applications, s.disbursements_typed,
+                                                   s.installments_typed)
+
+
+def loan_delinquency_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of loans with a delinquent installment at 2026-01-15, by product."""
+    s = _silver(spark, source_dir)
+    return delinquency.loan_delinquency_rate(s.loan_applications, s.disbursements_typed,
+                                             s.installments_typed)
+
+
+def delinquency_trend_month_ends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total delinquency rate at each month end from January 2025 to January 2026."""
+    s = _silver(spark, source_dir)
+    return delinquency.delinquency_trend_month_ends(s.loan_applications, s.disbursements_typed,
+                                                    s.installments_typed)
+
+
+def cure_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Installments delinquent at 2025-12-31 paid by 2026-01-31, by product."""
+    s = _silver(spark, source_dir)
+    return delinquency.cure_rate(s.loan_applications, s.disbursements_typed, s.installments_typed)
+
+
+# --- applications and customers ---------------------------------------------------------
+
+def approval_rate_by_product_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approval rate per product and channel, with product subtotals and a grand total."""
+    return applications.approval_rate_by_product_channel(_silver(spark, source_dir).loan_applications)
+
+
+def approval_rate_by_customer_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approval rate by the applicant's segment and province."""
+    s = _silver(spark, source_dir)
+    return applications.approval_rate_by_customer_segment(s.loan_applications, s.customers)
+
+
+def approval_rate_by_score_band(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approval rate per 50-point credit score band."""
+    return applications.approval_rate_by_score_band(_silver(spark, source_dir).loan_applications)
+
+
+def application_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applications, approvals, disbursed and repaying per product and channel."""
+    s = _silver(spark, source_dir)
+    return applications.application_funnel(s.loan_applications, s.disbursements, s.installments_typed)
+
+
+def disbursement_lag_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Histogram of days from application to disbursement for approved loans."""
+    s = _silver(spark, source_dir)
+    return applications.disbursement_lag_distribution(s.loan_applications, s.disbursements_typed)
+
+
+def requested_vs_disbursed_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Disbursed over requested amount, by product."""
+    s = _silver(spark, source_dir)
+    return applications.requested_vs_disbursed_gap(s.loan_applications, s.disbursements_typed)
+
+
+def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One profile row per clean customer."""
+    s = _silver(spark, source_dir)
+    return applications.customer_360(s.customers, s.loan_applications, s.disbursements_typed,
+                                     s.installments_typed)
+
+
+def top_customers_by_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 100 customers with the most principal disbursed."""
+    s = _silver(spark, source_dir)
+    return applications.top_customers_by_exposure(s.loan_applications, s.disbursements_typed)
+
+
+def repeat_applicants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers by number of applications, and reapplications after a rejection."""
+    return applications.repeat_applicants(_silver(spark, source_dir).loan_applications)
+
+
+def pending_application_aging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pending applications by days waited at the 2026-02-28 snapshot."""
+    return applications.pending_application_aging(_silver(spark, source_dir).loan_applications)
+
+
+def multi_disbursement_applications(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applications paid out more than once."""
+    return applications.multi_disbursement_applications(_silver(spark, source_dir).disbursements)
+
+
+def interest_rate_stats_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Interest-rate distribution per product and term."""
+    s = _silver(spark, source_dir)
+    return applications.interest_rate_stats_by_product(s.loan_applications, s.disbursements_typed)
+
+
+def applicant_age_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approval and delinquency by the applicant's age band."""
+    s = _silver(spark, source_dir)
+    return applications.applicant_age_bands(s.customers, s.loan_applications, s.disbursements_typed,
+                                            s.installments_typed)
+
+
+def approx_days_to_disbursement_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate p50, p90, p99 of days to disbursement by product."""
+    s = _silver(spark, source_dir)
+    return applications.approx_days_to_disbursement_quantiles(s.loan_applications, s.disbursements_typed)
+
+
+def approx_distinct_applicants_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct applicants per application month."""
+    return applications.approx_distinct_applicants_by_month(_silver(spark, source_dir).loan_applications)
+
+
+def approx_requested_amount_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate quartiles of requested amounts per product and channel."""
+    return applications.approx_requested_amount_percentiles(_silver(spark, source_dir).loan_applications)
+
+
+def heavy_hitter_loans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loans holding at least 1% of the raw installment rows."""
+    return applications.heavy_hitter_loans(read_extract(spark, source_dir, "installments"))
+
+
+def stratified_audit_sample(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A repeatable 1% sample of clean loans, per product."""
+    s = _silver(spark, source_dir)
+    return applications.stratified_audit_sample(s.loan_applications, s.disbursements)
+
+
+# --- quality ------------------------------------------------------------------------------
+
+def profile_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, repeats, nulls, blanks, unparseable and negative values per raw table and column."""
+    return quality.profile_quality(read_extracts(spark, source_dir))
+
+
+def date_format_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw date values per column by written format."""
+    return quality.date_format_profile(read_extracts(spark, source_dir))
+
+
+def audit_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphans per parent-child link, including applications without a customer."""
+    s = _silver(spark, source_dir)
+    return quality.audit_foreign_keys(s.customers, s.loan_applications, s.disbursements_typed,
+                                      s.installments_typed, s.disbursements)
+
+
+def audit_parent_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Disbursements per status of their application, orphans apart."""
+    s = _silver(spark, source_dir)
+    return quality.audit_parent_status(s.disbursements_typed, s.loan_applications)
+
+
+def check_row_conservation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows = removed + clean + quarantined for every table; fails the run otherwise."""
+    raw = read_extracts(spark, source_dir)
+    s = Silver.from_raw(raw)
+    return quality.check_row_conservation(raw, s.customers, s.loan_applications, s.disbursements_typed,
+                                          s.installments_typed)
+
+
+def _stacked_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _silver(spark, source_dir)
+    return gold.stack_metrics(
+        gold.approval_rate(s.loan_applications),
+        gold.time_to_disbursement(s.loan_applications, s.disbursements_typed),
+        gold.delinquency_rate(s.loan_applications, s.disbursements_typed, s.installments_typed),
+    )
+
+
+def check_segment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each metric breakdown sums to its total row; fails the run otherwise."""
+    return quality.check_segment_totals(_stacked_metrics(spark, source_dir))
+
+
+def check_metric_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Metric rows with rates outside [0, 1] or non-positive mean days."""
+    return quality.check_metric_bounds(_stacked_metrics(spark, source_dir))
+
+
+def duplicate_conflict_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Repeated ids per raw table, exact repeats told from conflicting rows."""
+    return quality.duplicate_conflict_report(read_extracts(spark, source_dir))
+
+
+def category_value_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw category values with counts and validity."""
+    raw = read_extracts(spark, source_dir, ["customers", "loan_applications"])
+    return quality.category_value_audit(raw["customers"], raw["loan_applications"])
+
+
+def province_normalization_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw province spellings grouped by normalised form."""
+    return quality.province_normalization_audit(read_extract(spark, source_dir, "customers"))
