@@ -10,11 +10,14 @@ write below the session's shared checkpoint folder (see
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.plans import applications, batch, delinquency, gold, loanbook, quality
+from lendlake import streaming
+from lendlake.plans import applications, batch, delinquency, feeds, gold, loanbook, quality
 from lendlake.plans.silver import Silver
-from lendlake.sources import job_dir, read_extract, read_extracts
+from lendlake.sources import job_dir, read_extract, read_extracts, read_feed
 
 
 def _silver(spark: SparkSession, source_dir: str) -> Silver:
@@ -392,3 +395,93 @@ def category_value_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def province_normalization_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw province spellings grouped by normalised form."""
     return quality.province_normalization_audit(read_extract(spark, source_dir, "customers"))
+
+
+# --- change feeds ---------------------------------------------------------------------------
+
+def _feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return read_feed(spark, source_dir, name)
+
+
+def upsert_application_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status feed merged into the clean applications, resuming after the last applied load."""
+    root = job_dir(spark, source_dir, "feeds/applications")
+    return feeds.upsert_application_status(
+        spark, _silver(spark, source_dir).loan_applications,
+        _feed(spark, source_dir, "application_updates"), root)
+
+
+def _merged_installments(spark: SparkSession, source_dir: str, s: Silver) -> DataFrame:
+    root = job_dir(spark, source_dir, "feeds/installments")
+    return feeds.upsert_installment_payments(
+        spark, s.installments, s.quarantine_orphan_installments, s.disbursements,
+        _feed(spark, source_dir, "installment_updates"), root)
+
+
+def upsert_installment_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment feed merged into the clean installments, resuming after the last applied load."""
+    return _merged_installments(spark, source_dir, _silver(spark, source_dir))
+
+
+def refreshed_delinquency_after_upserts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segmented delinquency at 2026-03-31 over the merged applications and installments."""
+    s = _silver(spark, source_dir)
+    apps = upsert_application_status(spark, source_dir)
+    inst = _merged_installments(spark, source_dir, s)
+    return feeds.refreshed_delinquency(apps, s.disbursements, inst)
+
+
+def requalify_quarantined_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantined disbursements and installments released once their parents arrived."""
+    s = _silver(spark, source_dir)
+    parents = upsert_application_status(spark, source_dir)
+    root = job_dir(spark, source_dir, "feeds/requalify")
+    return feeds.requalify(spark, root, parents, s.disbursements, s.quarantine_orphan_disbursements,
+                           s.quarantine_orphan_installments)
+
+
+def late_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feed and load: changes arriving after the day they happened, and how late."""
+    return feeds.late_change_report({n: _feed(spark, source_dir, n)
+                                     for n in ("application_updates", "installment_updates")})
+
+
+def status_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Status transitions between consecutive changes of each application."""
+    return feeds.status_transition_counts(_feed(spark, source_dir, "application_updates"))
+
+
+def decision_time_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days from first pending to first decision, by decision."""
+    return feeds.decision_time_distribution(_feed(spark, source_dir, "application_updates"))
+
+
+def snapshot_vs_feed_status_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Applications whose snapshot status disagrees with the feed at the snapshot moment."""
+    return feeds.snapshot_vs_feed_status_diff(_silver(spark, source_dir).loan_applications,
+                                              _feed(spark, source_dir, "application_updates"))
+
+
+# --- streaming --------------------------------------------------------------------------------
+
+def _feed_stream_args(spark: SparkSession, source_dir: str, name: str, job: str):
+    path = os.path.join(source_dir, name + ".parquet")
+    return path, _feed(spark, source_dir, name).schema, job_dir(spark, source_dir, f"streams/{job}")
+
+
+def stream_application_latest_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming: current status of every application from the status feed."""
+    return streaming.latest_status_stream(
+        spark, *_feed_stream_args(spark, source_dir, "application_updates", "latest_status"))
+
+
+def stream_daily_decisions_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming: approvals and rejections per event day, late changes dropped."""
+    return streaming.daily_decisions_stream(
+        spark, *_feed_stream_args(spark, source_dir, "application_updates", "daily_decisions"))
+
+
+def stream_collected_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streaming: money collected per feed load and the running total."""
+    return streaming.collected_by_load_stream(
+        spark, *_feed_stream_args(spark, source_dir, "installment_updates", "collected_by_load"))
