@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import streaming
-from lendlake.plans import applications, batch, delinquency, feeds, gold, loanbook, quality
+from lendlake.plans import applications, batch, delinquency, feeds, gold, loanbook, models, quality
 from lendlake.plans.silver import Silver
 from lendlake.sources import job_dir, read_extract, read_extracts, read_feed
 
@@ -485,3 +485,23 @@ def stream_collected_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streaming: money collected per feed load and the running total."""
     return streaming.collected_by_load_stream(
         spark, *_feed_stream_args(spark, source_dir, "installment_updates", "collected_by_load"))
+
+
+# --- models and forecast -----------------------------------------------------------------------
+
+def approval_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approval probability for every application, from a model trained outside the holdout."""
+    return models.approval_propensity_model(_silver(spark, source_dir).loan_applications)
+
+
+def delinquency_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delinquency probability for every clean loan, from a model trained outside the holdout."""
+    s = _silver(spark, source_dir)
+    return models.delinquency_risk_model(s.customers, s.loan_applications, s.disbursements,
+                                         s.installments_typed)
+
+
+def collections_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next month's expected collections per product."""
+    s = _silver(spark, source_dir)
+    return models.collections_forecast(s.loan_applications, s.disbursements, s.installments_typed)
