@@ -136,19 +136,18 @@ def run_batch(spark: SparkSession, raw: dict[str, DataFrame], root: str,
     write_table(stacked, f"{root}/gold/metrics")
     metrics = read_table(spark, f"{root}/gold/metrics")
     for metric, cols in METRIC_FILE_COLUMNS.items():
-        one = metrics.where(F.col("metric") == metric).select(*cols)
+        one = metrics.where(F.col("metric") == metric).select(
+            "segment_type", "segment_value", *[F.col(src).alias(dst) for src, dst in cols])
         write_sorted_csv(one, f"{root}/gold/{metric}_csv", gold.METRIC_SORT)
     return metrics
 
 
-# Column names of each metric file, from the stacked columns.
+# Metric file columns: (stacked column, file column) after the two segment columns.
 METRIC_FILE_COLUMNS = {
-    "approval_rate": ["segment_type", "segment_value", F.col("hit_count").alias("approved_count"),
-                      F.col("row_count").alias("total_count"), F.col("value").alias("approval_rate")],
-    "time_to_disbursement": ["segment_type", "segment_value", F.col("row_count").alias("disbursed_count"),
-                             F.col("value").alias("avg_days_to_disbursement")],
-    "delinquency_rate": ["segment_type", "segment_value", F.col("hit_count").alias("delinquent_count"),
-                         F.col("row_count").alias("due_count"), F.col("value").alias("delinquency_rate")],
+    "approval_rate": [("hit_count", "approved_count"), ("row_count", "total_count"), ("value", "approval_rate")],
+    "time_to_disbursement": [("row_count", "disbursed_count"), ("value", "avg_days_to_disbursement")],
+    "delinquency_rate": [("hit_count", "delinquent_count"), ("row_count", "due_count"),
+                         ("value", "delinquency_rate")],
 }
 
 
