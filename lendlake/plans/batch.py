@@ -4,8 +4,8 @@
 and its quarantine come from one pass: typed rows get a ``quarantined`` flag
 from a single left join against the parent keys and are written once,
 partitioned by the flag, so the clean table is the ``quarantined=false``
-partition and the quarantine is ``quarantined=true``.  Row counts are taken
-with ``DataFrame.observe`` while writing, so no extra scan is needed.  Each
+partition and the quarantine is ``quarantined=true``.  Row counts come from
+the stored files (footers and partition folders), not from another scan.  Each
 parent is read back from storage before its children are checked, which cuts
 lineage between layers and makes the cascade (orphan loans quarantine their
 installments) explicit.
@@ -17,7 +17,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.operators import flag_orphans
@@ -77,15 +77,19 @@ class SilverStore:
         return {t: self.read(spark, t) for t in SILVER_TABLES}
 
 
-def _write_observed(df: DataFrame, path: str, name: str, partition_by: tuple[str, ...] = ()) -> dict:
-    obs = Observation(name)
+def _write_counted(df: DataFrame, path: str, name: str, partition_by: tuple[str, ...] = ()) -> dict:
+    """Write ``df`` and count what was stored.
+
+    The count reads the stored table back: Parquet answers it from file footers
+    and partition folders, so no column data is scanned again.
+    """
+    write_table(df, path, partition_by)
+    stored = read_table(df.sparkSession, path)
     if partition_by:
-        observed = df.observe(obs, F.count_if(~F.col("quarantined")).alias("clean"),
-                              F.count_if(F.col("quarantined")).alias("quarantined"))
-    else:
-        observed = df.observe(obs, F.count(F.lit(1)).alias("clean"))
-    write_table(observed, path, partition_by)
-    return obs.get
+        row = stored.agg(F.count_if(~_flag(stored)).alias("clean"),
+                         F.count_if(_flag(stored)).alias("quarantined")).first()
+        return {"clean": row["clean"], "quarantined": row["quarantined"]}
+    return {"clean": stored.count()}
 
 
 def store_silver(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> tuple[SilverStore, dict[str, int]]:
@@ -94,17 +98,17 @@ def store_silver(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> t
         check_columns(raw[name], name, cols)
     store = SilverStore(root)
     counts: dict[str, int] = {}
-    counts["customers"] = _write_observed(clean_customers(raw["customers"]), store.path("customers"),
+    counts["customers"] = _write_counted(clean_customers(raw["customers"]), store.path("customers"),
                                           "customers")["clean"]
-    counts["loan_applications"] = _write_observed(
+    counts["loan_applications"] = _write_counted(
         clean_loan_applications(raw["loan_applications"]), store.path("loan_applications"),
         "loan_applications")["clean"]
     apps = store.read(spark, "loan_applications")
-    d = _write_observed(flag_orphan_disbursements(typed_disbursements(raw["disbursements"]), apps),
+    d = _write_counted(flag_orphan_disbursements(typed_disbursements(raw["disbursements"]), apps),
                         store.path("disbursements"), "disbursements", ("quarantined",))
     counts["disbursements"], counts["quarantine_orphan_disbursements"] = d["clean"], d["quarantined"]
     disb = store.read(spark, "disbursements")
-    i = _write_observed(flag_orphan_installments(typed_installments(raw["installments"]), disb),
+    i = _write_counted(flag_orphan_installments(typed_installments(raw["installments"]), disb),
                         store.path("installments"), "installments", ("quarantined",))
     counts["installments"], counts["quarantine_orphan_installments"] = i["clean"], i["quarantined"]
     return store, counts
@@ -174,7 +178,7 @@ def strict_referential_cleaning(spark: SparkSession, raw: dict[str, DataFrame],
     for name, child, _, key, reason in steps:
         flagged = flag_orphans(child, parent, key, flag="quarantined").withColumn(
             "quarantine_reason", F.when(F.col("quarantined"), F.lit(reason)))
-        got = _write_observed(flagged, f"{root}/{name}_checked", name, ("quarantined",))
+        got = _write_counted(flagged, f"{root}/{name}_checked", name, ("quarantined",))
         counts[name] = (got["clean"], got["quarantined"])
         stored = read_table(spark, f"{root}/{name}_checked")
         parent = stored.where(~_flag(stored))
