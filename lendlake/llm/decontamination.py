@@ -12,20 +12,21 @@ neither the driver nor a worker ever holds a larger benchmark whole.
 from __future__ import annotations
 
 import hashlib
+import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from lendlake.llm.storage import stored
 
 WINDOW = 10
 BLOCK_WORDS = 100_000
 
-_SPANS = "struct<runs:array<struct<first:int,last:int>>,items:array<string>>"
+_ROWS = 512  # documents read out of a batch at once
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 #: Lower-cases A-Z and turns every other ASCII character but digits and letters into a space.
@@ -157,76 +158,92 @@ def _blocks(items: DataFrame, words: int) -> Iterator[list[tuple[object, list[by
         yield block
 
 
-def _matches(text: Column, automaton: Broadcast) -> Column:
-    """What a text column repeats from the automaton's items."""
+def _union(runs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Word runs [first, end) in order, with those that overlap or touch joined."""
+    joined: list[tuple[int, int]] = []
+    for first, end in sorted(runs):
+        if joined and first <= joined[-1][1]:
+            joined[-1] = (joined[-1][0], max(joined[-1][1], end))
+        else:
+            joined.append((first, end))
+    return joined
 
-    @F.pandas_udf(_SPANS)
-    def matches(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        scan = automaton.value.spans
-        for batch in texts:
-            rows = []
-            for text in batch:
-                runs, ids = scan(words_of(text))
-                rows.append(([{"first": a, "last": b - 1} for a, b in runs], [str(i) for i in ids if i is not None]))
-            yield pd.DataFrame(rows, columns=["runs", "items"])
 
-    return matches(text)
+#: What a scan has found in one text: runs of words, and the items they come from as text.
+Found = tuple[list[tuple[int, int]], set[str]]
 
 
-def benchmark_spans(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS, name: str = "benchmark_spans") -> DataFrame:
-    """``docs`` with a column ``name``: struct(runs, items) of what they repeat from ``items``.
+def scan_documents(
+    docs: DataFrame,
+    items: DataFrame,
+    finish: Callable[[pa.RecordBatch, list[str | None], list[Found]], pa.RecordBatch],
+    schema: T.StructType,
+    window: int = WINDOW,
+    block_words: int = BLOCK_WORDS,
+) -> DataFrame:
+    """Stream ``docs`` past all ``items``; ``finish`` turns rows, their texts and what was found into the result.
 
-    ``runs`` are word positions [first, last], ``items`` the ids (as text) of the
-    items they come from.  Text is compared as ``words_of`` normalises it.  An item
-    shorter than ``window`` counts only where it occurs whole; null texts and texts
-    without words match nothing; null item ids are not listed.
+    One pass over the documents serves a block of items.  Between blocks the rows
+    are stored with what was found so far, so that a worker holds one automaton.
     """
-    spark = docs.sparkSession
-    found = docs.withColumn(name, F.expr(f"cast(struct(array(), array()) as {_SPANS})"))
-    for number, block in enumerate(_blocks(items, block_words)):
-        automaton = spark.sparkContext.broadcast(ItemAutomaton(block, window))
-
-        if number:  # one automaton at a time in a worker
-            found = stored(found, "benchmark-spans")
-        old, new = F.col(name), F.col(f"{name} of block")
-        found = found.withColumn(f"{name} of block", _matches(F.col("text"), automaton))
-        merged = F.struct(F.concat(old["runs"], new["runs"]).alias("runs"), F.array_union(old["items"], new["items"]).alias("items"))
-        found = found.withColumn(name, merged).drop(f"{name} of block")
-    return found
-
-
-def _union(runs: Iterable) -> list[tuple[int, int]]:
-    """Word runs [first, end) in order, with those that overlap or touch joined."""
-    joined: list[tuple[int, int]] = []
-    for first, last in sorted((run["first"], run["last"]) for run in runs):
-        if joined and first <= joined[-1][1]:
-            joined[-1] = (joined[-1][0], max(joined[-1][1], last + 1))
-        else:
-            joined.append((first, last + 1))
-    return joined
+    width, place = len(docs.columns), docs.columns.index("text")
+    name = "_".join(["found", *docs.columns])
+    between = T.StructType([*docs.schema.fields, T.StructField(name, T.StringType())])
+
+    def scanner(automaton: Broadcast, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, batch.num_rows, _ROWS):
+                    part = batch.slice(at, _ROWS)
+                    texts = part.column(place).to_pylist()
+                    found = []
+                    for text in texts:
+                        runs, ids = automaton.value.spans(words_of(text))
+                        found.append((runs, {str(item) for item in ids if item is not None}))
+                    if part.num_columns > width:
+                        before = map(json.loads, part.column(width).to_pylist())
+                        found = [(_union([*runs, *map(tuple, old)]), ids.union(known)) for (runs, ids), (old, known) in zip(found, before)]
+                        part = part.select(range(width))
+                    if last:
+                        yield finish(part, texts, found)
+                    else:
+                        column = pa.array([json.dumps((runs, sorted(ids))) for runs, ids in found], pa.string())
+                        yield pa.RecordBatch.from_arrays([*part.columns, column], names=[*part.schema.names, name])
+
+        return scan
+
+    blocks = _blocks(items, block_words)
+    block, following = next(blocks, []), next(blocks, None)
+    while following is not None:
+        automaton = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))
+        docs = stored(docs.mapInArrow(scanner(automaton, False), between), "benchmark-scan")
+        block, following = following, next(blocks, None)
+    automaton = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))
+    return docs.mapInArrow(scanner(automaton, True), schema)
 
 
 def contamination_report(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Per document: doc_id, n_words, n_hit (words inside repeated runs), n_items, items_sha256, contaminated.
 
-    ``items_sha256`` is the hash of the repeated items' ids, sorted as text and
-    comma-joined.  Null texts have no words.  Rows are neither lost nor merged.
+    Text is compared as ``words_of`` normalises it.  An item shorter than ``window``
+    counts only where it occurs whole.  ``items_sha256`` is the hash of the repeated
+    items' ids, sorted as text and comma-joined; null ids are not listed.  Null texts
+    and items have no words.  Rows are neither lost nor merged.
     """
-    kind = "n_words bigint, n_hit bigint, n_items bigint, items_sha256 string"
+    kinds = "n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean"
+    docs = docs.select("doc_id", "text")
+    schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(kinds).fields])
 
-    @F.pandas_udf(kind)
-    def digest(texts: pd.Series, spans: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for text, runs, ids in zip(texts, spans["runs"], spans["items"]):
-            hit = sum(end - first for first, end in _union(runs))
-            rows.append((len(words_of(text)), hit, len(ids), hashlib.sha256(",".join(sorted(ids)).encode()).hexdigest()))
-        return pd.DataFrame(rows, columns=["n_words", "n_hit", "n_items", "items_sha256"])
+    def report(rows: pa.RecordBatch, texts: list[str | None], found: list[Found]) -> pa.RecordBatch:
+        hits = [sum(end - first for first, end in _union(runs)) for runs, _ in found]
+        digests = [hashlib.sha256(",".join(sorted(ids)).encode()).hexdigest() for _, ids in found]
+        columns = [[len(words_of(text)) for text in texts], hits, [len(ids) for _, ids in found], digests, [hit > 0 for hit in hits]]
+        return pa.RecordBatch.from_arrays([rows.column(0), *map(pa.array, columns)], names=schema.names)
 
-    found = benchmark_spans(docs.select("doc_id", "text"), items, window, block_words, "spans")
-    return found.select("doc_id", digest("text", "spans").alias("d")).select("doc_id", "d.*", (F.col("d.n_hit") > 0).alias("contaminated"))
+    return scan_documents(docs, items, report, schema, window, block_words)
 
 
-def without_runs(text: str, runs: Iterable) -> tuple[str, float]:
+def without_runs(text: str, runs: Iterable[tuple[int, int]]) -> tuple[str, float]:
     """``text`` without the given word runs, and the share of its words they covered."""
     raw = text.encode("utf-8", "surrogatepass")
     words = [m.span() for m in _WORD.finditer(raw)]
@@ -243,13 +260,14 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = WINDOW, max_c
     A document of which runs cover more than ``max_coverage`` of the words is
     dropped whole.  All other rows, columns and texts stay as they are.
     """
-    name = "_".join(["spans", *docs.columns])
+    place = docs.columns.index("text")
 
-    @F.pandas_udf("text string, coverage double")
-    def cut(texts: pd.Series, spans: pd.DataFrame) -> pd.DataFrame:
-        rows = [without_runs(t, runs) if len(runs) else (t, 0.0) for t, runs in zip(texts, spans["runs"])]
-        return pd.DataFrame(rows, columns=["text", "coverage"])
+    def clean(rows: pa.RecordBatch, texts: list[str | None], found: list[Found]) -> pa.RecordBatch:
+        if not any(runs for runs, _ in found):
+            return rows
+        cut = [without_runs(text, runs) if runs else (text, 0.0) for text, (runs, _) in zip(texts, found)]
+        columns = list(rows.columns)
+        columns[place] = pa.array([text for text, _ in cut], rows.schema.field(place).type)
+        return pa.RecordBatch.from_arrays(columns, schema=rows.schema).filter(pa.array([share <= max_coverage for _, share in cut]))
 
-    found = benchmark_spans(docs, items, window, block_words, name)
-    cleaned = found.withColumn(name, cut("text", name)).where(F.col(f"`{name}`.coverage") <= max_coverage)
-    return cleaned.withColumn("text", F.col(f"`{name}`.text")).select(*docs.columns)
+    return scan_documents(docs, items, clean, docs.schema, window, block_words)

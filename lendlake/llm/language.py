@@ -14,9 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.llm.storage import values
+
 FEATURES = 1 << 13
 TRAIN_DOCUMENTS = 4000
 UNKNOWN = "und"
@@ -65,17 +68,18 @@ def document_frequencies(text: DataFrame) -> tuple[np.ndarray, int]:
     Every task returns one fixed-size count array, whatever its rows.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, texts = np.zeros(FEATURES, dtype=np.int64), 0
         for batch in batches:
-            for value in batch.iloc[:, 0]:
+            for value in values(batch.column(0)):
                 if (counts := ngram_counts(value)) is not None:
                     seen += counts > 0
                     texts += 1
-        yield pd.DataFrame({"feature": np.arange(FEATURES + 1), "texts": np.append(seen, texts)})
+        columns = [pa.array(np.arange(FEATURES + 1), pa.int32()), pa.array(np.append(seen, texts))]
+        yield pa.RecordBatch.from_arrays(columns, names=["feature", "texts"])
 
     total = np.zeros(FEATURES + 1, dtype=np.int64)
-    for feature, texts in text.mapInPandas(count, "feature int, texts bigint").groupBy("feature").agg(F.sum("texts")).collect():
+    for feature, texts in text.mapInArrow(count, "feature int, texts bigint").groupBy("feature").agg(F.sum("texts")).collect():
         total[feature] = texts
     return total[:-1], int(total[-1])
 
@@ -192,8 +196,10 @@ def train_language_model(docs: DataFrame, max_documents: int = TRAIN_DOCUMENTS)
 def language_of(text: Column, model: LanguageModel) -> Column:
     """struct(lang_pred, score) of a text column; null texts and texts without letters give ``und`` and 0."""
 
-    @F.pandas_udf("struct<lang_pred:string,score:double>")
-    def predicted(column: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(value) for value in column], columns=["lang_pred", "score"])
+    @F.arrow_udf("struct<lang_pred:string,score:double>")
+    def predicted(column: pa.Array) -> pa.Array:
+        found = [model.predict(value) for value in values(column)]
+        columns = [pa.array([language for language, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())]
+        return pa.StructArray.from_arrays(columns, names=["lang_pred", "score"])
 
     return predicted(text)

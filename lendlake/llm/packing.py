@@ -13,19 +13,22 @@ import os
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lendlake.llm.storage import values
+
 WINDOW = 1024
 END_ID = 0
 
 #: How byte-level vocabularies split text before merging.
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_CACHED_PARTS = 700_000
-_BATCH_TOKENS = 4_000_000
+_CACHED_PARTS = 250_000
+_BATCH_TOKENS = 1_000_000
 
 
 class PartEncoder:
@@ -129,8 +132,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
+    names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, levels = PartEncoder(definition), Levels(window)
         sequence = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
@@ -146,17 +150,17 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -
             sequence += 1
             held += offset
 
-        def flushed() -> pd.DataFrame:
+        def flushed() -> pa.RecordBatch:
             nonlocal held
-            out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
-            out["doc_id"] = out["doc_id"].astype("Int64")
+            columns = zip(*rows) if rows else [[]] * len(names)
+            out = pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if name == "ids" else pa.int64()) for name, c in zip(names, columns)], names=names)
             rows.clear()
             held = 0
             return out
 
         end = np.array([END_ID], dtype="<u4").tobytes()
         for batch in batches:
-            for doc, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
+            for doc, text in zip(values(batch.column(0)), values(batch.column(1))):
                 ids = encode(text or "") + end
                 total = len(ids) // 4
                 whole = total - total % window
@@ -181,5 +185,5 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) -
             close(pieces)
         yield flushed()
 
-    kind = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
-    return docs.select("doc_id", "text").mapInPandas(pack, kind)
+    kinds = ", ".join(f"{name} {'binary' if name == 'ids' else 'bigint'}" for name in names)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pack, kinds)

@@ -10,10 +10,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.llm.storage import values
+
 PASSAGE_BYTES = 512
 TRAIN_DOCUMENTS = 6000
 
@@ -149,9 +151,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_documents: int =
     known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", F.col("quality").cast("int").alias("label"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_documents)
 
-    @F.pandas_udf("array<float>")
-    def signals(texts: pd.Series) -> pd.Series:
-        return pd.Series([passage_signals(text).ravel().astype(np.float32) for text in texts])
+    @F.arrow_udf("array<float>")
+    def signals(texts: pa.Array) -> pa.Array:
+        return pa.array([passage_signals(text).ravel().astype(np.float32) for text in values(texts)], pa.list_(pa.float32()))
 
     # The sample has a fixed bound, so it may be sent to every task.
     rows = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("doc_id", "label", signals("text").alias("signals")).collect()
@@ -169,9 +171,9 @@ def quality_score(text: Column, model: QualityModel | None) -> Column:
     Without a model every text scores 0.5.
     """
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([0.5 if model is None else model.score(text) for text in texts], dtype="float64")
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([0.5 if model is None else model.score(text) for text in values(texts)], pa.float64())
 
     return score(text)
 

@@ -15,12 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.components import connected_components
-from lendlake.llm.storage import stored
+from lendlake.llm.storage import stored, values
 
 SHINGLE_WORDS, MAX_BITS = 4, 4
 
@@ -49,10 +50,9 @@ def fingerprint(text: str | None, words: int = SHINGLE_WORDS) -> int:
 def fingerprints(text: Column, words: int = SHINGLE_WORDS) -> Column:
     """``fingerprint`` of a text column, as a signed long with the same 64 bits."""
 
-    @F.pandas_udf("bigint")
-    def of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series(np.array([fingerprint(t, words) for t in batch], dtype=np.uint64).view(np.int64))
+    @F.arrow_udf("bigint")
+    def of(texts: pa.Array) -> pa.Array:
+        return pa.array(np.array([fingerprint(text, words) for text in values(texts)], dtype=np.uint64).view(np.int64))
 
     return of(text)
 

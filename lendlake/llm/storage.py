@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.sources.workspace import shared_dir
@@ -24,3 +26,9 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = new_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def values(column: pa.Array, rows: int = 512) -> Iterator[object]:
+    """The Python values of a column, a few rows at a time, so that long texts are not all held twice."""
+    for at in range(0, len(column), rows):
+        yield from column.slice(at, rows).to_pylist()
