@@ -36,14 +36,12 @@ from lendlake.sources import read_table, write_table
 
 
 def _stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A file stream over ``path``: a folder of deliveries, or ``folder/glob`` for matching files."""
-    folder, pattern = path, None
-    if any(ch in os.path.basename(path) for ch in "*?[") or path.endswith(".parquet"):
-        folder, pattern = os.path.dirname(path), os.path.basename(path)
-    reader = spark.readStream.schema(schema)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
+    """A file stream over ``path``: one file, a folder of deliveries, or a pattern of either."""
+    if not any(ch in path for ch in "*?[{"):
+        # Spark takes a plain path for a folder; as a pattern it may name a file as well.
+        path = path.rstrip("/")
+        path = f"{path[:-1]}[{path[-1]}]"
+    return spark.readStream.schema(schema).parquet(path)
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -112,28 +110,23 @@ def _read_or(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 def daily_decisions_stream(spark: SparkSession, feed_path: str, schema: StructType, root: str,
                            delay: dt.timedelta = dt.timedelta(days=2)) -> DataFrame:
     """Accepted approvals and rejections per event day, late changes dropped."""
-    state_ddl = "max_seen timestamp_ntz, batch_id long"
+    loads_ddl = "load_id long, largest timestamp_ntz"
     seen_ddl = "change_id long, updated_at timestamp_ntz"
     counts_ddl = "event_day date, status string, decisions long"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         prev = f"{root}/v{batch_id - 1}"
-        state = _read_or(spark, f"{prev}/state", state_ddl).first()
-        max_seen = state["max_seen"] if state else None
-        # One row per load in this batch: a handful of rows, bounded by the loads delivered.
-        loads = batch.groupBy("load_id").agg(F.max("updated_at").alias("m")).orderBy("load_id").collect()
-        thresholds = []
-        running = max_seen
-        for row in loads:
-            thresholds.append((row["load_id"], running - delay if running is not None else None))
-            if row["m"] is not None and (running is None or row["m"] > running):
-                running = row["m"]
-        if thresholds:
-            th = spark.createDataFrame(thresholds, "load_id long, threshold timestamp_ntz")
-            accepted = batch.join(F.broadcast(th), "load_id").where(
-                F.col("threshold").isNull() | (F.col("updated_at") >= F.col("threshold")))
-        else:
-            accepted = batch.withColumn("threshold", F.lit(None).cast("timestamp_ntz"))
+        # One row per daily load: a load's threshold depends on earlier loads only, also if it comes in parts.
+        part = batch.groupBy("load_id").agg(F.max("updated_at").alias("largest"))
+        loads = _read_or(spark, f"{prev}/loads", loads_ddl).unionByName(part).groupBy("load_id").agg(
+            F.max("largest").alias("largest")).orderBy("load_id").collect()
+        thresholds, running = [], None
+        for load, largest in loads:
+            thresholds.append((load, running - delay if running is not None else None))
+            running = largest if running is None else max(running, largest or running)
+        th = spark.createDataFrame(thresholds, "load_id long, threshold timestamp_ntz")
+        accepted = batch.join(F.broadcast(th), "load_id").where(
+            F.col("threshold").isNull() | (F.col("updated_at") >= F.col("threshold")))
         seen = _read_or(spark, f"{prev}/seen", seen_ddl)
         new = accepted.dropDuplicates(["change_id"]).join(seen.select("change_id"), "change_id", "left_anti")
         new_counts = (
@@ -147,14 +140,13 @@ def daily_decisions_stream(spark: SparkSession, feed_path: str, schema: StructTy
         )
         cur = f"{root}/v{batch_id}"
         write_table(counts, f"{cur}/counts")
-        # Only changes at or after the next threshold can still be accepted, so only
-        # those ids need remembering for deduplication.
-        horizon = running - delay if running is not None else None
+        # More of the last load may come, so ids that its threshold lets in are remembered.
+        horizon = thresholds[-1][1] if thresholds else None
         keep = seen.unionByName(new.select("change_id", "updated_at"))
         if horizon is not None:
-            keep = keep.where(F.col("updated_at") >= F.lit(horizon))
+            keep = keep.where(F.col("updated_at") >= F.lit(horizon.isoformat(sep=" ")).cast("timestamp_ntz"))
         write_table(keep, f"{cur}/seen")
-        write_table(spark.createDataFrame([(running, batch_id)], state_ddl), f"{cur}/state")
+        write_table(spark.createDataFrame(loads, loads_ddl), f"{cur}/loads")
         write_table(spark.createDataFrame([(batch_id,)], "batch_id long"), f"{root}/latest")
 
     stream = _stream(spark, feed_path, schema).select("change_id", "status", "updated_at", "load_id")
