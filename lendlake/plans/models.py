@@ -135,7 +135,7 @@ def collections_forecast(applications: DataFrame, disbursements: DataFrame, inst
                                                 F.sum("due_amount").alias("scheduled_amount"))
     share = F.coalesce(F.try_divide(F.col("hist_paid"), F.col("hist_due")), F.lit(overall))
     return (
-        scheduled.join(behaviour, "product", "left")
+        scheduled.join(behaviour.withColumnRenamed("product", "__product"), F.col("product").eqNullSafe(F.col("__product")), "left")
         .select(
             "product", F.lit(next_month).alias("forecast_month"), "scheduled_installments", "scheduled_amount",
             F.round(share, 4).alias("collection_share"),
