@@ -10,6 +10,7 @@ aggregate partially on each executor and never gather a group in one place.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,18 +31,15 @@ def approval_rate_by_product_channel(applications: DataFrame) -> DataFrame:
     """Approval rate per (product, channel), per product (subtotal) and overall."""
     cells = applications.groupBy("product", "channel").agg(
         F.sum(_approved_flag()).alias("approved_count"), F.count(F.lit(1)).alias("total_count"))
-    grouped = cells.groupingSets([["product", "channel"], ["product"], []], "product", "channel").agg(
-        (F.grouping_id() != 0).alias("is_subtotal"),
-        F.sum("approved_count").alias("approved_count"),
-        F.sum("total_count").alias("total_count"),
-    )
-    seed = applications.sparkSession.range(1).select(
-        F.lit(None).cast("string").alias("product"), F.lit(None).cast("string").alias("channel"),
-        F.lit(True).alias("is_subtotal"), F.lit(None).cast("long").alias("approved_count"),
-        F.lit(0).cast("long").alias("total_count"))
-    # The seed only matters on empty input, where it is the grand total.
-    out = grouped.unionByName(seed).groupBy("product", "channel", "is_subtotal").agg(
-        F.sum("approved_count").alias("approved_count"), F.sum("total_count").alias("total_count"))
+    sums = [F.sum("approved_count").alias("approved_count"), F.coalesce(F.sum("total_count"), F.lit(0)).alias("total_count")]
+    none = F.lit(None).cast("string")
+    # Subtotals are levels of their own, so a null product's is never mixed with the grand total.
+    levels = [
+        cells.withColumn("is_subtotal", F.lit(False)),
+        cells.groupBy("product").agg(*sums).withColumns({"channel": none, "is_subtotal": F.lit(True)}),
+        cells.agg(*sums).withColumns({"product": none, "channel": none, "is_subtotal": F.lit(True)}),
+    ]
+    out = reduce(DataFrame.unionByName, levels)
     return out.select("product", "channel", "is_subtotal", "approved_count", "total_count",
                       rate("approved_count", "total_count", 4).alias("approval_rate"))
 
@@ -60,7 +58,8 @@ def approval_rate_by_customer_segment(applications: DataFrame, customers: DataFr
 
 def approval_rate_by_score_band(applications: DataFrame, width: int = 50, top: int = 950) -> DataFrame:
     """Approval rate per 50-point credit-score band (lower edge; the top band is open)."""
-    band = F.least(F.floor(F.col("credit_score") / width) * width, F.lit(top)).cast("int")
+    score = F.col("credit_score")
+    band = F.when(score.isNotNull(), F.least(F.floor(score / width) * width, F.lit(top))).cast("int")
     return (
         applications.groupBy(band.alias("score_band"))
         .agg(F.sum(_approved_flag()).alias("approved_count"), F.count(F.lit(1)).alias("total_count"))

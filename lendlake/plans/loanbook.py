@@ -43,7 +43,12 @@ def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
 # --- schedules -----------------------------------------------------------------
 
 def installment_schedule(disbursements: DataFrame) -> DataFrame:
-    """Flat-interest repayment schedule of each loan.
+    """Flat-interest repayment schedule of each loan; see :func:`_schedule`."""
+    return _schedule(disbursements).drop("principal")
+
+
+def _schedule(disbursements: DataFrame) -> DataFrame:
+    """Flat-interest repayment schedule of each loan, with the principal in each payment.
 
     For n in 1..term: due ``disbursed_at + 30*n`` days and amount
     ``principal * (1 + rate * term / 12) / term`` rounded half up to cents (the
@@ -57,12 +62,14 @@ def installment_schedule(disbursements: DataFrame) -> DataFrame:
     )
     return (
         d.select("disbursement_id", "disbursed_at", amount.alias("due_amount"),
+                 (F.col("disbursed_amount") / F.col("term_months")).alias("principal"),
                  F.explode(F.sequence(F.lit(1), F.col("term_months"))).alias("installment_number"))
         .select(
             "disbursement_id",
             "installment_number",
             F.date_add("disbursed_at", F.col("installment_number") * 30).alias("due_date"),
             "due_amount",
+            "principal",
         )
     )
 
@@ -89,7 +96,7 @@ def schedule_reconciliation(disbursements: DataFrame, installments: DataFrame) -
     both = expected.join(actual, ["disbursement_id", "n"], "full_outer")
     matched = F.col("__exp").isNotNull() & F.col("rows").isNotNull()
     date_bad = matched & ~F.col("first.due_date").eqNullSafe(F.col("exp_due"))
-    diff = F.abs(F.col("first.due_amount") - F.col("exp_amount"))
+    diff = F.round(F.abs(F.col("first.due_amount") - F.col("exp_amount")), 2)  # in whole cents
     amount_bad = matched & F.coalesce(
         diff > F.lit(0.01),
         ~(F.col("first.due_amount").isNull() & F.col("exp_amount").isNull()),
@@ -118,11 +125,9 @@ def schedule_reconciliation(disbursements: DataFrame, installments: DataFrame) -
 
 def expected_interest_income(disbursements: DataFrame) -> DataFrame:
     """Scheduled installments, amount and interest per month of due date."""
-    sched = installment_schedule(disbursements).join(
-        disbursements.select("disbursement_id", "disbursed_amount", "term_months"), "disbursement_id")
-    interest = F.col("due_amount") - F.col("disbursed_amount") / F.col("term_months")
+    interest = F.col("due_amount") - F.col("principal")
     return (
-        sched.groupBy(month_start("due_date").alias("due_month"))
+        _schedule(disbursements).groupBy(month_start("due_date").alias("due_month"))
         .agg(
             F.count(F.lit(1)).alias("scheduled_installments"),
             F.sum("due_amount").alias("scheduled_amount"),
@@ -244,10 +249,12 @@ def vintage_delinquency_curve(disbursements: DataFrame, installments: DataFrame,
     end_index = end.year * 12 + end.month - 1
     loans = disbursements.where(F.col("disbursed_at").isNotNull()).select(
         "disbursement_id", _month_index(F.col("disbursed_at")).alias("c"))
-    inst = installments.where(F.col("due_date").isNotNull()).join(loans, "disbursement_id")
-    lo = F.greatest(F.lit(1), _month_index(F.col("due_date")) - F.col("c"))
-    hi_paid = F.when(F.col("paid_at").isNull(), F.lit(end_index) - F.col("c")).otherwise(
-        _month_index(F.col("paid_at")) - F.col("c") - 1)
+    # A loan has few distinct pairs of months, however many installments it holds.
+    months = installments.where(F.col("due_date").isNotNull()).select(
+        "disbursement_id", _month_index(F.col("due_date")).alias("due"), _month_index(F.col("paid_at")).alias("paid")).distinct()
+    inst = months.join(loans, "disbursement_id")
+    lo = F.greatest(F.lit(1), F.col("due") - F.col("c"))
+    hi_paid = F.when(F.col("paid").isNull(), F.lit(end_index) - F.col("c")).otherwise(F.col("paid") - F.col("c") - 1)
     hi = F.least(F.lit(end_index) - F.col("c"), hi_paid)
     delinquent = (
         inst.select("disbursement_id", "c", lo.alias("lo"), hi.alias("hi"))
@@ -318,7 +325,7 @@ def expected_vs_collected_by_due_month(installments: DataFrame,
             F.sum("due_amount").alias("due_amount_sum"),
             F.sum(F.when(F.col("paid_at") <= t, F.col("paid_amount"))).alias("collected_amount_sum"),
         )
-        .withColumn("collection_ratio", rate("collected_amount_sum", "due_amount_sum", 4))
+        .withColumn("collection_ratio", rate(F.coalesce("collected_amount_sum", F.lit(0.0)), "due_amount_sum", 4))
     )
 
 
@@ -328,8 +335,12 @@ def late_payment_days_distribution(installments: DataFrame) -> DataFrame:
     return histogram(paid, F.datediff("paid_at", "due_date"), "days_late", "installments")
 
 
-def next_due_installment(installments: DataFrame, cutoff: dt.date | str = DEFAULT_CUTOFF) -> DataFrame:
-    """Per loan, the first date after the cutoff with money due, and how much falls due then."""
+def next_due_installment(disbursements: DataFrame, installments: DataFrame,
+                         cutoff: dt.date | str = DEFAULT_CUTOFF) -> DataFrame:
+    """Per loan, the first date after the cutoff with money due, and how much falls due then.
+
+    Installments are summed per loan and day before they meet the loans.
+    """
     t = as_date(cutoff)
     per_day = (
         installments.where(F.col("due_date") > t)
@@ -339,6 +350,7 @@ def next_due_installment(installments: DataFrame, cutoff: dt.date | str = DEFAUL
     return (
         per_day.groupBy("disbursement_id")
         .agg(F.min(F.struct("due_date", "n", "amount")).alias("next"))
+        .join(disbursements.select("disbursement_id"), "disbursement_id", "left_semi")
         .select(
             "disbursement_id",
             F.col("next.due_date").alias("next_due_date"),
