@@ -1,7 +1,6 @@
 """Column expressions shared by the lending plans."""
 
 from lendlake.functions.columns import (
-    apply_cutoff,
     as_date,
     delinquent_at,
     is_blank_spaces,
@@ -18,7 +17,6 @@ from lendlake.functions.columns import (
 )
 
 __all__ = [
-    "apply_cutoff",
     "as_date",
     "delinquent_at",
     "is_blank_spaces",

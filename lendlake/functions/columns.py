@@ -29,11 +29,6 @@ def as_date(value: dt.date | str | Column) -> Column:
     return F.lit(value)
 
 
-def apply_cutoff(value: dt.date | str) -> dt.date:
-    """Normalise a cutoff parameter to a ``datetime.date``."""
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
-
-
 def parse_iso_date(c: Column | str) -> Column:
     """Date when the text is exactly ``yyyy-MM-dd`` and a real day, else null."""
     return F.try_to_date(_col(c), ISO_FORMAT)

@@ -10,20 +10,28 @@ write below the session's shared checkpoint folder (see
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import streaming
 from lendlake.plans import applications, batch, delinquency, feeds, gold, loanbook, models, quality
 from lendlake.plans.silver import Silver
-from lendlake.sources import job_dir, read_extract, read_extracts, read_feed
+from lendlake.sources import job_dir, read_extract, read_extracts, read_feed, read_table, write_table
 
 
 def _silver(spark: SparkSession, source_dir: str) -> Silver:
     return Silver.from_raw(read_extracts(spark, source_dir))
 
 
+def _stored(spark: SparkSession, source_dir: str, job: str, df: DataFrame) -> DataFrame:
+    path = job_dir(spark, source_dir, job)
+    write_table(df, path)
+    return read_table(spark, path, df.schema)
+
+
 # --- cleaning -----------------------------------------------------------------
 
 def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,13 +55,13 @@ def clean_installments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def quarantine_orphan_disbursements(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed disbursements whose application is missing from the clean applications."""
-    return _silver(spark, source_dir).quarantine_orphan_disbursements
+    """Typed disbursements whose application is missing from the clean applications, stored."""
+    return _stored(spark, source_dir, "quarantine/disbursements", _silver(spark, source_dir).quarantine_orphan_disbursements)
 
 
 def quarantine_orphan_installments(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed installments of missing or quarantined disbursements."""
-    return _silver(spark, source_dir).quarantine_orphan_installments
+    """Typed installments of missing or quarantined disbursements, stored."""
+    return _stored(spark, source_dir, "quarantine/installments", _silver(spark, source_dir).quarantine_orphan_installments)
 
 
 # --- metrics ------------------------------------------------------------------
@@ -69,11 +77,18 @@ def time_to_disbursement(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.time_to_disbursement(s.loan_applications, s.disbursements_typed)
 
 
-def delinquency_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Share of installments due by 2026-01-15 still unpaid at it, by segment."""
+def delinquency_rate(spark: SparkSession, source_dir: str, cutoff: dt.date | str = gold.DEFAULT_CUTOFF) -> DataFrame:
+    """Share of installments due by the cutoff still unpaid at it, by segment."""
     s = _silver(spark, source_dir)
     return gold.delinquency_rate(s.loan_applications, s.disbursements_typed,
-                                 s.installments_typed, gold.DEFAULT_CUTOFF)
+                                 s.installments_typed, cutoff)
+
+
+def delinquency_rate_at_cutoff(spark: SparkSession, source_dir: str,
+                               cutoffs: Sequence[dt.date | str] = ("2025-12-31", "2026-01-15", "2026-01-31")) -> DataFrame:
+    """The segmented delinquency metric at each of several cutoffs."""
+    s = _silver(spark, source_dir)
+    return gold.delinquency_rate_at_cutoffs(s.loan_applications, s.disbursements_typed, s.installments_typed, cutoffs)
 
 
 # --- layers and end-to-end batch ----------------------------------------------------
@@ -92,15 +107,20 @@ def build_silver(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store silver, publish the star schema views and stack the three metrics."""
-    root = job_dir(spark, source_dir, "silver")
+    # A folder of its own, so the published views outlast later runs of build_silver.
+    root = job_dir(spark, source_dir, "gold/silver")
     store, _ = batch.store_silver(spark, read_extracts(spark, source_dir), root)
     return batch.build_gold(spark, store)
 
 
-def lending_batch_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The whole batch: stored silver, quarantines, metric tables and sorted metric CSV files."""
+def lending_batch_run(spark: SparkSession, source_dir: str, fmt: str = "parquet",
+                      cutoff: dt.date | str = gold.DEFAULT_CUTOFF, multiline: bool = False) -> DataFrame:
+    """The whole batch: stored silver, quarantines, metric tables and sorted metric CSV files.
+
+    ``fmt`` is "parquet" or "csv" (header files; ``multiline`` if values hold line breaks).
+    """
     root = job_dir(spark, source_dir, "batch")
-    return batch.run_batch(spark, read_extracts(spark, source_dir), root)
+    return batch.run_batch(spark, read_extracts(spark, source_dir, fmt=fmt, multiline=multiline), root, cutoff)
 
 
 def strict_referential_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,7 +139,7 @@ def installment_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
 def schedule_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Extracted installments against the expected schedule, per clean loan."""
     s = _silver(spark, source_dir)
-    return loanbook.schedule_reconciliation(s.disbursements, s.installments)
+    return loanbook.schedule_reconciliation(s.disbursements, s.installments_typed)
 
 
 def expected_interest_income(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -174,7 +194,8 @@ def late_payment_days_distribution(spark: SparkSession, source_dir: str) -> Data
 
 def next_due_installment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Next due date after 2026-01-15 and the money due then, per loan."""
-    return loanbook.next_due_installment(_silver(spark, source_dir).installments)
+    s = _silver(spark, source_dir)
+    return loanbook.next_due_installment(s.disbursements, s.installments_typed)
 
 
 def portfolio_outstanding_by_month_end(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -436,8 +457,8 @@ def requalify_quarantined_rows(spark: SparkSession, source_dir: str) -> DataFram
     s = _silver(spark, source_dir)
     parents = upsert_application_status(spark, source_dir)
     root = job_dir(spark, source_dir, "feeds/requalify")
-    return feeds.requalify(spark, root, parents, s.disbursements, s.quarantine_orphan_disbursements,
-                           s.quarantine_orphan_installments)
+    return feeds.requalify(spark, root, parents, s.disbursements, s.installments,
+                           s.quarantine_orphan_disbursements, s.quarantine_orphan_installments)
 
 
 def late_change_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Generic DataFrame operators used by the lending plans."""
 
-from lendlake.operators.dedup import dedup_by_key, dedup_exact, removed_rows
+from lendlake.operators.dedup import dedup_by_key, dedup_exact
 from lendlake.operators.integrity import flag_orphans, keep_with_parent, orphans_of
 from lendlake.operators.segments import histogram, segmented_sums, sums_with_total
 
@@ -11,7 +11,6 @@ __all__ = [
     "histogram",
     "keep_with_parent",
     "orphans_of",
-    "removed_rows",
     "segmented_sums",
     "sums_with_total",
 ]

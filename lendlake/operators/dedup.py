@@ -36,8 +36,3 @@ def dedup_by_key(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
         .select(*keys, f"{_ROW}.*")
         .select(*df.columns)
     )
-
-
-def removed_rows(raw_count: int, kept_count: int) -> int:
-    """Rows a dedup dropped, from two counts."""
-    return raw_count - kept_count

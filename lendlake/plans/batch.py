@@ -14,11 +14,12 @@ installments) explicit.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendlake.operators import flag_orphans
 from lendlake.plans import gold
@@ -54,9 +55,10 @@ def _flag(df: DataFrame):
 
 @dataclass
 class SilverStore:
-    """Paths of a stored silver layer."""
+    """Paths of a stored silver layer, and the schemas its tables were written with."""
 
     root: str
+    schemas: dict[str, StructType] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         if table in ("disbursements", "quarantine_orphan_disbursements"):
@@ -66,7 +68,7 @@ class SilverStore:
         return f"{self.root}/{table}"
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        df = read_table(spark, self.path(table))
+        df = read_table(spark, self.path(table), self.schemas.get(self.path(table)))
         if table in ("disbursements", "installments"):
             return df.where(~_flag(df)).drop("quarantined")
         if table.startswith("quarantine_"):
@@ -77,14 +79,14 @@ class SilverStore:
         return {t: self.read(spark, t) for t in SILVER_TABLES}
 
 
-def _write_counted(df: DataFrame, path: str, name: str, partition_by: tuple[str, ...] = ()) -> dict:
+def _write_counted(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> dict:
     """Write ``df`` and count what was stored.
 
     The count reads the stored table back: Parquet answers it from file footers
     and partition folders, so no column data is scanned again.
     """
     write_table(df, path, partition_by)
-    stored = read_table(df.sparkSession, path)
+    stored = read_table(df.sparkSession, path, df.schema)
     if partition_by:
         row = stored.agg(F.count_if(~_flag(stored)).alias("clean"),
                          F.count_if(_flag(stored)).alias("quarantined")).first()
@@ -97,19 +99,19 @@ def store_silver(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> t
     for name, cols in RAW_COLUMNS.items():
         check_columns(raw[name], name, cols)
     store = SilverStore(root)
+
+    def write(df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> dict:
+        store.schemas[store.path(table)] = df.schema
+        return _write_counted(df, store.path(table), partition_by)
+
     counts: dict[str, int] = {}
-    counts["customers"] = _write_counted(clean_customers(raw["customers"]), store.path("customers"),
-                                          "customers")["clean"]
-    counts["loan_applications"] = _write_counted(
-        clean_loan_applications(raw["loan_applications"]), store.path("loan_applications"),
-        "loan_applications")["clean"]
+    counts["customers"] = write(clean_customers(raw["customers"]), "customers")["clean"]
+    counts["loan_applications"] = write(clean_loan_applications(raw["loan_applications"]), "loan_applications")["clean"]
     apps = store.read(spark, "loan_applications")
-    d = _write_counted(flag_orphan_disbursements(typed_disbursements(raw["disbursements"]), apps),
-                        store.path("disbursements"), "disbursements", ("quarantined",))
+    d = write(flag_orphan_disbursements(typed_disbursements(raw["disbursements"]), apps), "disbursements", ("quarantined",))
     counts["disbursements"], counts["quarantine_orphan_disbursements"] = d["clean"], d["quarantined"]
     disb = store.read(spark, "disbursements")
-    i = _write_counted(flag_orphan_installments(typed_installments(raw["installments"]), disb),
-                        store.path("installments"), "installments", ("quarantined",))
+    i = write(flag_orphan_installments(typed_installments(raw["installments"]), disb), "installments", ("quarantined",))
     counts["installments"], counts["quarantine_orphan_installments"] = i["clean"], i["quarantined"]
     return store, counts
 
@@ -178,9 +180,9 @@ def strict_referential_cleaning(spark: SparkSession, raw: dict[str, DataFrame],
     for name, child, _, key, reason in steps:
         flagged = flag_orphans(child, parent, key, flag="quarantined").withColumn(
             "quarantine_reason", F.when(F.col("quarantined"), F.lit(reason)))
-        got = _write_counted(flagged, f"{root}/{name}_checked", name, ("quarantined",))
+        got = _write_counted(flagged, f"{root}/{name}_checked", ("quarantined",))
         counts[name] = (got["clean"], got["quarantined"])
-        stored = read_table(spark, f"{root}/{name}_checked")
+        stored = read_table(spark, f"{root}/{name}_checked", flagged.schema)
         parent = stored.where(~_flag(stored))
     return spark.createDataFrame([(k, int(a), int(b)) for k, (a, b) in counts.items()],
                                  "table_name string, kept_rows long, quarantined_rows long")

@@ -12,6 +12,8 @@ Rates are rounded half up: 4 places for rates, 2 for mean days.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -145,6 +147,14 @@ def delinquency_rate(applications: DataFrame, disbursements: DataFrame, installm
     )
 
 
+def delinquency_rate_at_cutoffs(applications: DataFrame, disbursements: DataFrame, installments: DataFrame,
+                                cutoffs: Iterable[dt.date | str]) -> DataFrame:
+    """:func:`delinquency_rate` at each distinct cutoff, with the cutoff as a column."""
+    dates = sorted({c if isinstance(c, dt.date) else dt.date.fromisoformat(c) for c in cutoffs})
+    parts = [delinquency_rate(applications, disbursements, installments, d).select(F.lit(d).alias("cutoff"), "*") for d in dates]
+    return reduce(DataFrame.unionByName, parts)
+
+
 STACKED_COLUMNS = ["metric", "segment_type", "segment_value", "hit_count", "row_count", "value"]
 
 
@@ -165,15 +175,6 @@ def stack_metrics(approval: DataFrame, time_to_disb: DataFrame, delinquency: Dat
     return a.unionByName(t).unionByName(d)
 
 
-# Names under which the clean tables are published for SQL users.
-STAR_VIEWS = {
-    "dim_customer": "customers",
-    "fact_loan_application": "loan_applications",
-    "fact_disbursement": "disbursements",
-    "fact_installment": "installments",
-}
-
-
 def register_star_schema(spark: SparkSession, customers: DataFrame, applications: DataFrame,
                          disbursements: DataFrame, installments: DataFrame) -> list[str]:
     """Publish one dimension, three facts and the approved applications as temp views."""

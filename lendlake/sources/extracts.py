@@ -55,8 +55,13 @@ def _path(source_dir: str, name: str, fmt: str) -> str:
     return candidate
 
 
-def read_extract(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw extract with every column as text, defects intact."""
+def read_extract(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet",
+                 multiline: bool = False) -> DataFrame:
+    """Read one raw extract with every column as text, defects intact.
+
+    ``multiline`` is for CSV files whose quoted values hold line breaks; such a
+    file can't be split, so one task reads it whole.
+    """
     path = _path(source_dir, name, fmt)
     if fmt == "csv":
         df = (
@@ -64,7 +69,7 @@ def read_extract(spark: SparkSession, source_dir: str, name: str, fmt: str = "pa
             .option("inferSchema", False)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
-            .option("multiLine", True)
+            .option("multiLine", multiline)
             .csv(path)
         )
     else:
@@ -74,10 +79,10 @@ def read_extract(spark: SparkSession, source_dir: str, name: str, fmt: str = "pa
 
 
 def read_extracts(spark: SparkSession, source_dir: str, names: Iterable[str] | None = None,
-                  fmt: str = "parquet") -> dict[str, DataFrame]:
+                  fmt: str = "parquet", multiline: bool = False) -> dict[str, DataFrame]:
     """Read several raw extracts (default: the four lending tables) by name."""
     names = list(names) if names is not None else list(RAW_COLUMNS)
-    return {n: read_extract(spark, source_dir, n, fmt) for n in names}
+    return {n: read_extract(spark, source_dir, n, fmt, multiline) for n in names}
 
 
 def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

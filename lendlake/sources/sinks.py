@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -21,9 +22,13 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table written by :func:`write_table`."""
-    return spark.read.parquet(path)
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a table written by :func:`write_table`.
+
+    A partitioned table without rows has no files to tell its columns, so give
+    its schema where that may happen.
+    """
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
 
 
 def write_sorted_csv(df: DataFrame, path: str, sort_by: Sequence[str]) -> None:

@@ -1,8 +1,9 @@
 """Where jobs store what they write.
 
 Jobs that store tables write below the shared folder the cluster names in
-``spark.checkpoint.dir``.  Only when a session has none (a local run or a
-test) is a private folder created and registered as the checkpoint folder.
+``spark.checkpoint.dir``.  Without one, a session on a single machine gets a
+private folder; on a cluster, where machines don't see each other's folders,
+the job stops with an error instead.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ _CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, creating a local one if unset."""
+    """The session's shared checkpoint folder, or a new local one on a single machine."""
     conf = spark.sparkContext.getConf()
     path = conf.get(_CONF, None) or spark.conf.get(_CONF, None)
     if path:
@@ -25,6 +26,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.split("[")[0] == "local":
+        raise RuntimeError(f"set {_CONF} to a folder that all machines of the cluster share")
     path = tempfile.mkdtemp(prefix="lendlake-")
     spark.sparkContext.setCheckpointDir(path)
     return path
