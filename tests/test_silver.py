@@ -26,8 +26,8 @@ def test_customers_dedup_typing_and_imputation(spark):
 
 
 def test_conflicting_duplicate_survivor_is_stable_under_partitioning(spark):
-    rows = [("D1", "A1", "2025-01-0%d" % i, "100", "0.5", "12") for i in range(1, 10)]
-    rows += [("D1", None, "2025-01-05", "100", "0.5", "12")]
+    rows = [("w5", "q%d" % i, "2024-06-1%d" % i, "81", "0.9", "6") for i in range(1, 10)]
+    rows += [("w5", None, "2024-06-15", "81", "0.9", "6")]
     df = raw(spark, "disbursements", rows)
     survivors = set()
     for n in (1, 3, 7):
@@ -63,27 +63,27 @@ def test_applications_exact_dedup_and_amounts(spark):
 
 def test_foreign_key_split_and_cascade(spark):
     tables = {
-        "customers": raw(spark, "customers", [("C1", "2020-01-01", "1980-01-01", "X", "MASS")]),
+        "customers": raw(spark, "customers", [("k7", "2019-11-11", "1966-03-08", "Sur", "PREMIUM")]),
         "loan_applications": raw(spark, "loan_applications", [
-            ("A1", "C1", "2025-01-10", "PERSONAL", "APP", "100", "12", "700", "APPROVED")]),
+            ("q4", "k7", "2024-08-08", "TARJETA", "WEB", "730", "9", "511", "APPROVED")]),
         "disbursements": raw(spark, "disbursements", [
-            ("D1", "A1", "2025-02-20", "100", "0.55", "12"),
-            ("D2", "A9", "14/05/2025", "100", "0,55", "12"),
-            ("D3", None, "n/a", "100", "0.55", "12"),
+            ("w1", "q4", "2024-08-19", "700", "1.1", "9"),
+            ("w2", "q5", "31/12/2024", "44", "1,1", "9"),
+            ("w3", None, "n/a", "44", "1.1", "9"),
         ]),
         "installments": raw(spark, "installments", [
-            ("I1", "D1", "1", "2025-03-22", "10", "2025-03-20", "10"),
-            ("I2", "D2", "1", "2025-03-22", "10", None, None),
-            ("I3", "D9", "1", "2025-03-22", "10", None, None),
-            ("I1", "D1", "1", "2025-03-22", "10", "2025-03-20", "10"),
+            ("v8", "w1", "1", "2024-09-18", "142", "2024-10-02", "142"),
+            ("v8", "w1", "1", "2024-09-18", "142", "2024-10-02", "142"),
+            ("v9", "w2", "1", "2025-01-30", "8", None, None),
+            ("v0", "w6", "1", "2025-01-30", "8", None, None),
         ]),
     }
     s = Silver.from_raw(tables)
-    assert sorted(r["disbursement_id"] for r in s.disbursements.collect()) == ["D1"]
+    assert list(rows_by(s.disbursements, "disbursement_id")) == ["w1"]
     q = rows_by(s.quarantine_orphan_disbursements, "disbursement_id")
-    assert sorted(q) == ["D2", "D3"]
-    assert q["D2"]["disbursed_at"] == dt.date(2025, 5, 14) and q["D2"]["annual_interest_rate"] is None
+    assert sorted(q) == ["w2", "w3"]
+    assert q["w2"]["disbursed_at"] == dt.date(2024, 12, 31) and q["w2"]["annual_interest_rate"] is None
     inst = rows_by(s.installments, "installment_id")
-    assert list(inst) == ["I1"] and inst["I1"]["is_paid"] is True
+    assert list(inst) == ["v8"] and inst["v8"]["is_paid"] is True
     # Installments of a quarantined loan are quarantined too.
-    assert sorted(r["installment_id"] for r in s.quarantine_orphan_installments.collect()) == ["I2", "I3"]
+    assert sorted(rows_by(s.quarantine_orphan_installments, "installment_id")) == ["v0", "v9"]
