@@ -120,6 +120,21 @@ EXPECTED = {
     "stream_collected_by_load": ([], {(20260302, 1, 0, 345.0, 345.0), (20260303, 0, 1, 0.0, 345.0)}),
     "upsert_application_status": (["application_id", "status"], {("a1", "REJECTED"), ("a2", "REJECTED"), ("a3", "APPROVED"), ("a4", "APPROVED"), ("a9", "REJECTED")}),
     "upsert_installment_payments": (["installment_id", "is_paid"], {("p1", True), ("p2", True), ("p3", True), ("p4", True), ("p5", False)}),
+    "top_customers_by_exposure": ([], {(1, "c1", 1, 900.0), (2, "c2", 1, 800.0)}),
+    "repeat_applicants": ([], {(2, 2, 0)}),
+    "pending_application_aging": ([], {("181_365", 1, None)}),
+    "requested_vs_disbursed_gap": ([], {("PERSONAL", 1, 0.9, 1, 0), (None, 1, 1.0, 0, 0)}),
+    "cure_rate": ([], {("PERSONAL", False, 1, 0, 0.0), (None, True, 1, 0, 0.0)}),
+    "expected_interest_income": (["due_month", "scheduled_installments", "scheduled_amount"], {
+        *((month(m), 1, 345.0) for m in (4, 5, 6)), *((month(m), 1, 166.67) for m in range(7, 13))}),
+    "heavy_hitter_loans": (["disbursement_id", "rows_estimate"], {("l1", 3), ("l2", 2), ("l3", 1)}),
+    "customer_360": ([], {("c1", "MASS", "Lima", 2, 1, 1, 900.0, 3, 1), ("c2", "PLUS", "UNKNOWN", 2, 1, 1, 800.0, 1, 0)}),
+    "roll_rate_matrix": ([], {("current", "current", 1, 1.0), ("90_plus", "90_plus", 1, 1.0)}),
+    "applicant_age_bands": ([], {("26_35", 2, 1, 3, 1), ("46_55", 2, 1, 1, 0)}),
+    "strict_referential_cleaning": ([], {("loan_applications", 4, 0), ("disbursements", 2, 1), ("installments", 5, 1)}),
+    "category_value_audit": (["column_name", "value", "is_valid"], {
+        ("segment", "PLUS", True), ("segment", "MASS", True), ("product", "PERSONAL", True), ("product", "TARJETA", True), ("product", None, False),
+        ("channel", "WEB", True), ("channel", "APP", True), ("status", "APPROVED", True), ("status", "REJECTED", True), ("status", "PENDING", True)}),
     "requalify_quarantined_rows": ([], {("disbursements", "l3"), ("installments", "p6")}),
 }
 
