@@ -17,19 +17,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import streaming
-from lendlake.plans import applications, batch, delinquency, feeds, gold, loanbook, models, quality
+from lendlake.plans import applications, batch, delinquency, feeds, gold, history, loanbook, models, quality
 from lendlake.plans.silver import Silver
-from lendlake.sources import job_dir, read_extract, read_extracts, read_feed, read_table, write_table
+from lendlake.sources import RAW_COLUMNS, job_dir, read_extract, read_extracts, read_feed, read_table, snapshot_version, write_table
 
 
 def _silver(spark: SparkSession, source_dir: str) -> Silver:
     return Silver.from_raw(read_extracts(spark, source_dir))
 
 
-def _stored(spark: SparkSession, source_dir: str, job: str, df: DataFrame) -> DataFrame:
+def _stored(spark: SparkSession, source_dir: str, job: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     path = job_dir(spark, source_dir, job)
-    write_table(df, path)
-    return read_table(spark, path, df.schema)
+    write_table(df, path, partition_by)
+    return read_table(spark, path, df.schema).select(*df.columns)
 
 
 # --- cleaning -----------------------------------------------------------------
@@ -123,6 +123,21 @@ def lending_batch_run(spark: SparkSession, source_dir: str, fmt: str = "parquet"
     return batch.run_batch(spark, read_extracts(spark, source_dir, fmt=fmt, multiline=multiline), root, cutoff)
 
 
+def lending_incremental_run(spark: SparkSession, source_dir: str, until_load: int | None = None) -> DataFrame:
+    """The daily run: new feed loads merged, quarantined rows released, the three metrics refreshed at 2026-03-31."""
+    return batch.run_incremental(
+        spark, read_extracts(spark, source_dir), read_feed(spark, source_dir, "application_updates"),
+        read_feed(spark, source_dir, "installment_updates"), job_dir(spark, source_dir, "incremental"), until_load=until_load,
+        snapshot=snapshot_version(spark, source_dir, RAW_COLUMNS))
+
+
+def csv_metric_comparison(spark: SparkSession, source_dir: str, multiline: bool = False) -> DataFrame:
+    """The whole batch from header CSV extracts, with its metric CSV files compared with the stored metrics."""
+    root = job_dir(spark, source_dir, "csv_batch")
+    batch.run_batch(spark, read_extracts(spark, source_dir, fmt="csv", multiline=multiline), root)
+    return batch.compare_metric_files(spark, root)
+
+
 def strict_referential_cleaning(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stricter silver that also quarantines applications of unknown customers, cascading."""
     root = job_dir(spark, source_dir, "strict_silver")
@@ -153,6 +168,13 @@ def loan_book_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return loanbook.loan_book_snapshot(s.disbursements, s.installments_typed)
 
 
+def loan_book_snapshot_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The status line of every loan at each month end from its payout to 2026-02-28, stored by month end."""
+    s = _silver(spark, source_dir)
+    lines = loanbook.loan_book_snapshot_history(s.disbursements, s.installments_typed)
+    return _stored(spark, source_dir, "loan_book_history", lines, ["month_end"])
+
+
 def days_past_due_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loans and overdue money per days-past-due bucket at 2026-01-15."""
     s = _silver(spark, source_dir)
@@ -429,14 +451,15 @@ def upsert_application_status(spark: SparkSession, source_dir: str) -> DataFrame
     root = job_dir(spark, source_dir, "feeds/applications")
     return feeds.upsert_application_status(
         spark, _silver(spark, source_dir).loan_applications,
-        _feed(spark, source_dir, "application_updates"), root)
+        _feed(spark, source_dir, "application_updates"), root, snapshot=snapshot_version(spark, source_dir, ["loan_applications"]))
 
 
 def _merged_installments(spark: SparkSession, source_dir: str, s: Silver) -> DataFrame:
     root = job_dir(spark, source_dir, "feeds/installments")
     return feeds.upsert_installment_payments(
         spark, s.installments, s.quarantine_orphan_installments, s.disbursements,
-        _feed(spark, source_dir, "installment_updates"), root)
+        _feed(spark, source_dir, "installment_updates"), root,
+        snapshot=snapshot_version(spark, source_dir, ["loan_applications", "disbursements", "installments"]))
 
 
 def upsert_installment_payments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -467,6 +490,23 @@ def late_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
                                      for n in ("application_updates", "installment_updates")})
 
 
+def application_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From when to when each application had which status."""
+    return history.application_status_history(_feed(spark, source_dir, "application_updates"))
+
+
+def approval_rate_maturation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The approval rate of each application month at every month end up to 2026-03-31."""
+    return history.approval_rate_maturation(_silver(spark, source_dir).loan_applications, _feed(spark, source_dir, "application_updates"))
+
+
+def applicant_record_at_application(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was known about each applicant on the day of an application."""
+    s = _silver(spark, source_dir)
+    return history.applicant_record_at_application(
+        s.loan_applications, s.disbursements_typed, s.installments_typed, _feed(spark, source_dir, "application_updates"))
+
+
 def status_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Status transitions between consecutive changes of each application."""
     return feeds.status_transition_counts(_feed(spark, source_dir, "application_updates"))

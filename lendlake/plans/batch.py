@@ -17,12 +17,12 @@ import datetime as dt
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendlake.operators import flag_orphans
-from lendlake.plans import gold
+from lendlake.plans import feeds, gold
 from lendlake.plans.silver import (
     clean_customers,
     clean_loan_applications,
@@ -33,6 +33,7 @@ from lendlake.plans.silver import (
 )
 from lendlake.sources import read_table, write_sorted_csv, write_table
 from lendlake.sources.extracts import RAW_COLUMNS, check_columns
+from lendlake.sources.sinks import CSV_TEXT
 
 SILVER_TABLES = ["customers", "loan_applications", "disbursements", "installments",
                  "quarantine_orphan_disbursements", "quarantine_orphan_installments"]
@@ -138,9 +139,13 @@ def run_batch(spark: SparkSession, raw: dict[str, DataFrame], root: str,
     previous run.  Returns the stacked metrics as stored.
     """
     store, _ = store_silver(spark, raw, f"{root}/silver")
-    stacked = build_gold(spark, store, cutoff)
+    return store_metrics(build_gold(spark, store, cutoff), root)
+
+
+def store_metrics(stacked: DataFrame, root: str) -> DataFrame:
+    """Store the stacked metrics with their types, and each as a sorted CSV file; returns them as stored."""
     write_table(stacked, f"{root}/gold/metrics")
-    metrics = read_table(spark, f"{root}/gold/metrics")
+    metrics = read_table(stacked.sparkSession, f"{root}/gold/metrics")
     for metric, cols in METRIC_FILE_COLUMNS.items():
         one = metrics.where(F.col("metric") == metric).select(
             "segment_type", "segment_value", *[F.col(src).alias(dst) for src, dst in cols])
@@ -148,6 +153,55 @@ def run_batch(spark: SparkSession, raw: dict[str, DataFrame], root: str,
     return metrics
 
 
+def read_metric_files(spark: SparkSession, root: str) -> DataFrame:
+    """The metric CSV files below ``root``, stacked like the stored metrics."""
+    parts = []
+    for metric, cols in METRIC_FILE_COLUMNS.items():
+        kinds = [f"{name} {'double' if source == 'value' else 'bigint'}" for source, name in cols]
+        file = spark.read.options(**CSV_TEXT, multiLine=True).csv(f"{root}/gold/{metric}_csv", schema=", ".join(["segment_type string, segment_value string", *kinds]))
+        held = {source: F.col(name) for source, name in cols}
+        parts.append(file.select(F.lit(metric).alias("metric"), "segment_type", "segment_value", *[
+            held.get(c, F.lit(None).cast("bigint")).alias(c) for c in ("hit_count", "row_count", "value")]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def compare_metric_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every metric row found in the stored table or in the CSV files, and whether both hold it alike."""
+    key, values = gold.STACKED_COLUMNS[:3], gold.STACKED_COLUMNS[3:]
+    stored = read_table(spark, f"{root}/gold/metrics").withColumn("here", F.lit(True)).alias("stored")
+    files = read_metric_files(spark, root).withColumn("here", F.lit(True)).alias("files")
+    same = lambda names: reduce(Column.__and__, [F.col(f"stored.{c}").eqNullSafe(F.col(f"files.{c}")) for c in names])
+    either = lambda c: F.when(F.col("stored.here"), F.col(f"stored.{c}")).otherwise(F.col(f"files.{c}")).alias(c)
+    return stored.join(files, same(key), "full_outer").select(*map(either, [*key, *values]), same(["here", *values]).alias("matches"))
+
+
+def run_incremental(spark: SparkSession, raw: dict[str, DataFrame], status_feed: DataFrame, payment_feed: DataFrame, root: str,
+                    cutoff: dt.date | str = dt.date(2026, 3, 31), until_load: int | None = None, snapshot: str = "") -> DataFrame:
+    """The daily run: merge the loads not applied yet, release rows whose parents arrived, refresh the metrics.
+
+    Payments are merged into clean and quarantined installments alike, and both
+    fact tables are then split anew, so a row leaves the quarantine with its
+    parent's arrival.  ``until_load`` stops at a load; the next run goes on from there.
+    """
+    apps = feeds.upsert_application_status(
+        spark, clean_loan_applications(raw["loan_applications"]), status_feed, f"{root}/applications", until_load=until_load, snapshot=snapshot)
+
+    def split(flagged: DataFrame, name: str) -> DataFrame:
+        write_table(flagged, f"{root}/{name}_checked", ("quarantined",))
+        stored = read_table(spark, f"{root}/{name}_checked", flagged.schema)
+        return stored.where(~_flag(stored)).drop("quarantined")
+
+    loans = typed_disbursements(raw["disbursements"])
+    installments = typed_installments(raw["installments"])
+    merged = feeds.upsert_installment_payments(
+        spark, installments, installments.limit(0), loans, payment_feed, f"{root}/installments",
+        until_load=until_load, include_quarantined=True, snapshot=snapshot).select(*feeds.INSTALLMENT_MERGED_COLUMNS)
+    loans = split(flag_orphan_disbursements(loans, apps), "disbursements")
+    installments = split(flag_orphan_installments(merged, loans), "installments")
+    return store_metrics(gold.stack_metrics(
+        gold.approval_rate(apps), gold.time_to_disbursement(apps, loans), gold.delinquency_rate(apps, loans, installments, cutoff)), root)
+
+
 # Metric file columns: (stacked column, file column) after the two segment columns.
 METRIC_FILE_COLUMNS = {
     "approval_rate": [("hit_count", "approved_count"), ("row_count", "total_count"), ("value", "approval_rate")],

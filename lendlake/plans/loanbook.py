@@ -138,29 +138,50 @@ def expected_interest_income(disbursements: DataFrame) -> DataFrame:
 
 # --- per-loan status -------------------------------------------------------------
 
+def _status_at(t: Column) -> dict[str, Column]:
+    """Aggregates over a loan's installments that tell its status at ``t``."""
+    paid = F.col("paid_at") <= t
+    overdue = delinquent_at("due_date", "paid_at", t)
+    return {
+        "installments_total": F.count(F.lit(1)),
+        "installments_due": F.count_if(F.col("due_date") <= t),
+        "installments_paid": F.count_if(paid),
+        "installments_overdue": F.count_if(overdue),
+        "overdue_amount": F.sum(F.when(overdue, F.col("due_amount"))),
+        "outstanding_amount": F.sum(F.when(open_at("paid_at", t), F.col("due_amount"))),
+        "last_paid_at": F.max(F.when(paid, F.col("paid_at"))),
+    }
+
+
+def _status_columns(suffix: str = "") -> list[Column]:
+    """The status of a loan after a left join: counts of a loan without installments are 0."""
+    return [
+        (F.coalesce(F.col(name + suffix), F.lit(0)) if name.startswith("installments") else F.col(name + suffix)).alias(name)
+        for name in _status_at(as_date(DEFAULT_CUTOFF))
+    ]
+
+
 def loan_book_snapshot(disbursements: DataFrame, installments: DataFrame,
                        cutoff: dt.date | str = DEFAULT_CUTOFF) -> DataFrame:
     """One status line per clean loan at the cutoff."""
-    t = as_date(cutoff)
-    due = F.col("due_date") <= t
-    paid = F.col("paid_at") <= t
-    overdue = delinquent_at("due_date", "paid_at", t)
+    per_loan = installments.groupBy("disbursement_id").agg(*[m.alias(n) for n, m in _status_at(as_date(cutoff)).items()])
+    return disbursements.select("disbursement_id").join(per_loan, "disbursement_id", "left").select("disbursement_id", *_status_columns())
+
+
+def loan_book_snapshot_history(disbursements: DataFrame, installments: DataFrame,
+                               first: dt.date | str = dt.date(2025, 1, 31),
+                               last: dt.date | str = dt.date(2026, 2, 28)) -> DataFrame:
+    """The status line of each loan at every month end since its payout, from one pass over the installments."""
+    ends = month_ends(as_cut(first), as_cut(last))
     per_loan = installments.groupBy("disbursement_id").agg(
-        F.count(F.lit(1)).alias("installments_total"),
-        F.count_if(due).alias("installments_due"),
-        F.count_if(paid).alias("installments_paid"),
-        F.count_if(overdue).alias("installments_overdue"),
-        F.sum(F.when(overdue, F.col("due_amount"))).alias("overdue_amount"),
-        F.sum(F.when(open_at("paid_at", t), F.col("due_amount"))).alias("outstanding_amount"),
-        F.max(F.when(paid, F.col("paid_at"))).alias("last_paid_at"),
-    )
-    counts = ["installments_total", "installments_due", "installments_paid", "installments_overdue"]
-    return (
-        disbursements.select("disbursement_id").join(per_loan, "disbursement_id", "left")
-        .select("disbursement_id",
-                *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
-                "overdue_amount", "outstanding_amount", "last_paid_at")
-    )
+        *[m.alias(f"{n}_{i}") for i, end in enumerate(ends) for n, m in _status_at(as_date(end)).items()])
+    loans = disbursements.where(F.col("disbursed_at") <= as_date(ends[-1])).select("disbursement_id", "disbursed_at")
+    lines = [
+        F.when(F.col("disbursed_at") <= as_date(end), F.struct(F.lit(end).alias("month_end"), "disbursement_id", *_status_columns(f"_{i}")))
+        for i, end in enumerate(ends)
+    ]
+    joined = loans.join(per_loan, "disbursement_id", "left")
+    return joined.select(F.explode(F.array_compact(F.array(*lines))).alias("line")).select("line.*")
 
 
 def _bucket(days: Column) -> Column:

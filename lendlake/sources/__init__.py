@@ -6,6 +6,7 @@ from lendlake.sources.extracts import (
     read_extract,
     read_extracts,
     read_feed,
+    snapshot_version,
 )
 from lendlake.sources.sinks import read_table, write_sorted_csv, write_table
 from lendlake.sources.workspace import job_dir, shared_dir
@@ -19,6 +20,7 @@ __all__ = [
     "read_feed",
     "read_table",
     "shared_dir",
+    "snapshot_version",
     "write_sorted_csv",
     "write_table",
 ]

@@ -59,7 +59,7 @@ def read_extract(spark: SparkSession, source_dir: str, name: str, fmt: str = "pa
                  multiline: bool = False) -> DataFrame:
     """Read one raw extract with every column as text, defects intact.
 
-    ``multiline`` is for CSV files whose quoted values hold line breaks; such a
+    Quotes inside quoted CSV values are doubled.  ``multiline`` is for CSV files whose quoted values hold line breaks; such a
     file can't be split, so one task reads it whole.
     """
     path = _path(source_dir, name, fmt)
@@ -69,6 +69,7 @@ def read_extract(spark: SparkSession, source_dir: str, name: str, fmt: str = "pa
             .option("inferSchema", False)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("escape", '"')
             .option("multiLine", multiline)
             .csv(path)
         )
@@ -89,3 +90,13 @@ def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read a change feed as delivered (typed ids, load and change timestamps)."""
     df = spark.read.parquet(os.path.join(source_dir, name + ".parquet"))
     return check_columns(df, name, FEED_COLUMNS[name])
+
+
+def snapshot_version(spark: SparkSession, source_dir: str, names: Iterable[str]) -> str:
+    """A text that changes when the files of these Parquet extracts are replaced."""
+    parts = []
+    for name in names:
+        files = spark.read.parquet(_path(source_dir, name, "parquet")).select("_metadata.file_modification_time")
+        row = files.agg(F.max("file_modification_time").cast("double").alias("time"), F.count("*").alias("rows")).first()
+        parts.append(f"{name}:{row['time']}:{row['rows']}")
+    return ",".join(parts)

@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+#: Options that keep texts in CSV files as they are, white space, quotes and backslashes included.
+CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Overwrite ``path`` with ``df`` as Parquet, optionally partitioned."""
     writer = df.write.mode("overwrite")
@@ -40,6 +44,6 @@ def write_sorted_csv(df: DataFrame, path: str, sort_by: Sequence[str]) -> None:
         df.repartition(1)
         .sortWithinPartitions(*sort_by)
         .write.mode("overwrite")
-        .option("header", True)
+        .options(**CSV_TEXT)
         .csv(path)
     )

@@ -5,7 +5,9 @@ product, paid 100 of its first installment and skips to an odd due date.  Loan l
 belongs to an application that only arrives later, through the change feed.
 """
 
+import csv
 import datetime as dt
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -191,3 +193,51 @@ def test_streams_read_folders_and_split_loads_alike(spark, book, tmp_path):
         feed.where(part).coalesce(1).write.mode("append").parquet(folder)
         got = streaming.daily_decisions_stream(spark, folder, feed.schema, f"{tmp_path}/state")
     assert rows(got) == expected
+
+
+def test_loan_history_has_a_line_per_month_end(spark, book):
+    got = jobs.loan_book_snapshot_history(spark, book)
+    assert got.count() == 12 + 9
+    at = lambda end: rows(got.where(f"month_end = '{end}'").drop("month_end"))
+    assert at("2025-05-31") == {("l1", 3, 2, 1, 1, 345.0, 690.0, dt.date(2025, 4, 8))}
+    assert at("2025-07-31") == {("l1", 3, 3, 2, 1, 345.0, 345.0, dt.date(2025, 6, 20)), ("l2", 2, 1, 1, 0, None, 166.66, dt.date(2025, 7, 21))}
+    assert (dt.date(2025, 12, 31),) in rows(got, "month_end")
+
+
+def test_daily_runs_stop_and_resume_at_any_load(spark, book, tmp_path):
+    for name in [*RAW_COLUMNS, "application_updates", "installment_updates"]:
+        shutil.copy(f"{book}/{name}.parquet", tmp_path)
+    whole = rows(jobs.lending_incremental_run(spark, book))
+    for load in (20260227, 20260301, 20260303, None, None):
+        parts = rows(jobs.lending_incremental_run(spark, str(tmp_path), until_load=load))
+        if load == 20260227:
+            batch = rows(jobs.lending_batch_run(spark, book).where("metric = 'approval_rate'"))
+            assert {row for row in parts if row[0] == "approval_rate"} == batch
+    assert parts == whole
+    total = {row[0]: row[3:5] for row in whole if row[1] == "total"}
+    # a1 was rejected late and a4 approved; p3 has been paid, and p6 is due since a9 arrived.
+    assert total == {"approval_rate": (2, 5), "time_to_disbursement": (None, 1), "delinquency_rate": (2, 6)}
+    root = jobs.job_dir(spark, book, "incremental")
+    assert spark.read.parquet(f"{root}/disbursements_checked").where("quarantined = 'true'").count() == 0
+    assert rows(spark.read.parquet(f"{root}/installments_checked").where("quarantined = 'true'"), "installment_id") == {("p7",)}
+
+
+def test_a_replaced_extract_starts_the_merge_anew(spark, book, tmp_path):
+    for name in [*RAW_COLUMNS, "application_updates"]:
+        shutil.copy(f"{book}/{name}.parquet", tmp_path)
+    assert jobs.upsert_application_status(spark, str(tmp_path)).count() == 5
+    write(tmp_path, "loan_applications", RAW_COLUMNS["loan_applications"], BOOK["loan_applications"][:1], text=True)
+    assert rows(jobs.upsert_application_status(spark, str(tmp_path)), "application_id", "status") == {("a1", "REJECTED"), ("a4", "APPROVED"), ("a9", "REJECTED")}
+
+
+def test_odd_texts_survive_csv_files(spark, book, tmp_path):
+    # Texts made up to hold whatever CSV treats as special.
+    odd = [' a ', 'x,y', 'say "so"', 'back\\slash\\', '\\"', 'two\nlines', 'é\t', '"', None]
+    for name, values in BOOK.items():
+        if name == "loan_applications":
+            values = [(f"a{i}", "c1", "2025-03-04", text, "APP", "1", "3", None, "APPROVED") for i, text in enumerate(odd)]
+        with open(tmp_path / f"{name}.csv", "w", newline="") as file:
+            csv.writer(file, lineterminator="\n").writerows([RAW_COLUMNS[name], *values])
+    got = jobs.csv_metric_comparison(spark, str(tmp_path), multiline=True)
+    assert got.where("not matches").count() == 0
+    assert rows(got.where("metric = 'approval_rate' and segment_type = 'product'"), "segment_value") == {(text,) for text in odd}
