@@ -552,14 +552,15 @@ def stream_collected_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approval_propensity_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approval probability for every application, from a model trained outside the holdout."""
-    return models.approval_propensity_model(_silver(spark, source_dir).loan_applications)
+    features = models.approval_features(_silver(spark, source_dir).loan_applications)
+    return models.fit_and_score(_stored(spark, source_dir, "features/approval", features), **models.APPROVAL_FEATURES)
 
 
 def delinquency_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Delinquency probability for every clean loan, from a model trained outside the holdout."""
     s = _silver(spark, source_dir)
-    return models.delinquency_risk_model(s.customers, s.loan_applications, s.disbursements,
-                                         s.installments_typed)
+    features = models.delinquency_features(s.customers, s.loan_applications, s.disbursements, s.installments_typed)
+    return models.fit_and_score(_stored(spark, source_dir, "features/delinquency", features), **models.DELINQUENCY_FEATURES)
 
 
 def collections_forecast(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -37,7 +37,12 @@ def _with_numeric(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str]]
     return df, out
 
 
-def _fit_score(df: DataFrame, id_col: str, categorical: list[str], numeric: list[str]) -> DataFrame:
+def fit_and_score(df: DataFrame, categorical: list[str], numeric: list[str], penalty: float = 0.01) -> DataFrame:
+    """Train on the labelled rows outside the holdout and score every row by its id, the first column.
+
+    The features are read for each step of the training, so store them first.
+    """
+    id_col = df.columns[0]
     df = df.select("*", *[F.coalesce(F.col(c).cast("string"), F.lit("<null>")).alias(f"__{c}_s")
                           for c in categorical])
     df, num_cols = _with_numeric(df, numeric)
@@ -48,19 +53,23 @@ def _fit_score(df: DataFrame, id_col: str, categorical: list[str], numeric: list
     assembler = VectorAssembler(inputCols=[f"__{c}_o" for c in categorical] + num_cols,
                                 outputCol="__features")
     lr = LogisticRegression(featuresCol="__features", labelCol="label", standardization=True,
-                            maxIter=100, regParam=0.001)
+                            maxIter=100, regParam=penalty)
     train = df.where(F.col("label").isNotNull() & ~F.col("in_holdout"))
     model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
     scored = model.transform(df)
     return scored.select(id_col, "in_holdout", vector_to_array("probability")[1].alias("score"))
 
 
-def approval_propensity_model(applications: DataFrame) -> DataFrame:
-    """Probability of approval for every application id (pending ones included)."""
+APPROVAL_FEATURES = {"categorical": ["product", "channel"],
+                     "numeric": ["requested_amount", "term_months", "credit_score", "applied_month_of_year"]}
+
+
+def approval_features(applications: DataFrame) -> DataFrame:
+    """Attributes and outcome of every application id; pending and contradictory ones have no label."""
     one = dedup_by_key(applications, "application_id")
     statuses = applications.groupBy("application_id").agg(
         F.count_distinct(F.coalesce(F.col("status"), F.lit("\u0000"))).alias("__n_status"))
-    df = one.join(statuses, "application_id").select(
+    return one.join(statuses, "application_id").select(
         "application_id", "product", "channel", "requested_amount", "term_months", "credit_score",
         F.month("applied_at").alias("applied_month_of_year"),
         _holdout("application_id").alias("in_holdout"),
@@ -68,13 +77,15 @@ def approval_propensity_model(applications: DataFrame) -> DataFrame:
         .when(F.col("status") == "APPROVED", F.lit(1.0))
         .when(F.col("status") == "REJECTED", F.lit(0.0)).alias("label"),
     )
-    return _fit_score(df, "application_id", ["product", "channel"],
-                      ["requested_amount", "term_months", "credit_score", "applied_month_of_year"])
 
 
-def delinquency_risk_model(customers: DataFrame, applications: DataFrame, disbursements: DataFrame,
-                           installments: DataFrame, cutoff: dt.date | str = DEFAULT_CUTOFF) -> DataFrame:
-    """Probability that a loan is delinquent at the cutoff, for every clean loan."""
+DELINQUENCY_FEATURES = {"categorical": ["product", "channel", "segment"],
+                        "numeric": ["requested_amount", "disbursed_amount", "annual_interest_rate", "term_months", "credit_score", "age"]}
+
+
+def delinquency_features(customers: DataFrame, applications: DataFrame, disbursements: DataFrame,
+                         installments: DataFrame, cutoff: dt.date | str = DEFAULT_CUTOFF) -> DataFrame:
+    """Attributes of every clean loan and whether it is delinquent at the cutoff (no label if nothing is due)."""
     t = as_date(cutoff)
     per_loan = (
         installments.where(F.col("due_date") <= t)
@@ -84,7 +95,7 @@ def delinquency_risk_model(customers: DataFrame, applications: DataFrame, disbur
     app = dedup_by_key(applications, "application_id").select(
         "application_id", "customer_id", "product", "channel", "requested_amount", "credit_score", "applied_at")
     cust = customers.select("customer_id", "segment", "birth_date")
-    df = (
+    return (
         disbursements.join(app, "application_id", "left")
         .join(cust, "customer_id", "left")
         .join(per_loan, "disbursement_id", "left")
@@ -96,9 +107,6 @@ def delinquency_risk_model(customers: DataFrame, applications: DataFrame, disbur
             F.col("bad").cast("double").alias("label"),
         )
     )
-    return _fit_score(df, "disbursement_id", ["product", "channel", "segment"],
-                      ["requested_amount", "disbursed_amount", "annual_interest_rate", "term_months",
-                       "credit_score", "age"])
 
 
 def collections_forecast(applications: DataFrame, disbursements: DataFrame, installments: DataFrame,

@@ -32,7 +32,7 @@ def _auc(rows):
 
 def test_approval_model_beats_credit_score_on_holdout(spark, src):
     s = Silver.from_raw(read_extracts(spark, src))
-    scored = models.approval_propensity_model(s.loan_applications)
+    scored = jobs.approval_propensity_model(spark, src)
     assert scored.where(F.col("score").isNull() | (F.col("score") < 0) | (F.col("score") > 1)).count() == 0
     assert scored.count() == s.loan_applications.select("application_id").distinct().count()
     labels = s.loan_applications.groupBy("application_id").agg(
@@ -46,11 +46,15 @@ def test_approval_model_beats_credit_score_on_holdout(spark, src):
     assert model_auc >= base_auc - 0.01
 
 
-def test_risk_model_scores_every_loan(spark, src):
+def test_risk_model_scores_every_loan_and_keeps_up_with_the_credit_score(spark, src):
     s = Silver.from_raw(read_extracts(spark, src))
-    scored = models.delinquency_risk_model(s.customers, s.loan_applications, s.disbursements, s.installments)
+    scored = jobs.delinquency_risk_model(spark, src)
     assert scored.count() == s.disbursements.count()
-    assert scored.where(F.col("score").isNull()).count() == 0
+    assert scored.where("score is null or score < 0 or score > 1").count() == 0
+    known = models.delinquency_features(s.customers, s.loan_applications, s.disbursements, s.installments).where("in_holdout and label is not null")
+    held = scored.join(known.select("disbursement_id", "label", "credit_score"), "disbursement_id").collect()
+    by_score = _auc([(-(r.credit_score or 0), r.label) for r in held])
+    assert len(held) > 100 and _auc([(r.score, r.label) for r in held]) >= by_score - 0.01
 
 
 def test_row_conservation_balanced_on_real_tables(spark, src):

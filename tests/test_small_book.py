@@ -137,6 +137,21 @@ EXPECTED = {
     "category_value_audit": (["column_name", "value", "is_valid"], {
         ("segment", "PLUS", True), ("segment", "MASS", True), ("product", "PERSONAL", True), ("product", "TARJETA", True), ("product", None, False),
         ("channel", "WEB", True), ("channel", "APP", True), ("status", "APPROVED", True), ("status", "REJECTED", True), ("status", "PENDING", True)}),
+    "approx_days_to_disbursement_quantiles": ([], {("PERSONAL", 1, 6, 6, 6), (None, 1, 41, 41, 41)}),
+    "approx_distinct_applicants_by_month": ([], {(month(3), 2, 1.0), (month(5), 2, 1.0)}),
+    "approx_requested_amount_percentiles": ([], {("PERSONAL", "WEB", 1, *[500.0] * 3), ("PERSONAL", "APP", 1, *[1000.0] * 3), (None, "APP", 1, *[800.0] * 3)}),
+    "interest_rate_stats_by_product": (["product", "term_months", "loans", "mean_rate", "amount_weighted_rate"], {("PERSONAL", 3, 1, 0.6, 0.6), (None, 6, 1, 0.5, 0.5)}),
+    "date_format_profile": (["column_name", "format", "count"], {
+        ("created_at", "iso", 2), ("birth_date", "iso", 2), ("applied_at", "iso", 4), ("disbursed_at", "iso", 2), ("disbursed_at", "day_first", 1),
+        ("due_date", "iso", 6), ("paid_at", "iso", 3), ("paid_at", "null", 3)}),
+    # Nothing fell due in the six months before, so there is no behaviour to go by.
+    "collections_forecast": ([], {(None, month(3, 2026), 1, 166.66, None, None)}),
+    # The feed says nothing before the snapshot.
+    "snapshot_vs_feed_status_diff": ([], {("a1", "APPROVED", None), ("a2", "REJECTED", None), ("a3", "APPROVED", None), ("a4", "PENDING", None)}),
+    # p3 has been paid since, and p5 fell due.
+    "refreshed_delinquency_after_upserts": (["segment_type", "segment_value", "delinquent_count", "due_count"], {
+        ("total", "ALL", 1, 5), ("product", "PERSONAL", 0, 3), ("product", None, 1, 2), ("channel", "APP", 1, 5),
+        ("applied_month", "2025-03-01", 0, 3), ("applied_month", "2025-05-01", 1, 2)}),
     "requalify_quarantined_rows": ([], {("disbursements", "l3"), ("installments", "p6")}),
 }
 
@@ -241,3 +256,12 @@ def test_odd_texts_survive_csv_files(spark, book, tmp_path):
     got = jobs.csv_metric_comparison(spark, str(tmp_path), multiline=True)
     assert got.where("not matches").count() == 0
     assert rows(got.where("metric = 'approval_rate' and segment_type = 'product'"), "segment_value") == {(text,) for text in odd}
+
+
+def test_audit_sample_is_repeatable_and_covers_products(spark, data_root):
+    source = f"{data_root}/sf0.1"
+    drawn = rows(jobs.stratified_audit_sample(spark, source), "disbursement_id", "product")
+    loans = {row[0] for row in rows(jobs.clean_disbursements(spark, source), "disbursement_id")}
+    assert drawn == rows(jobs.stratified_audit_sample(spark, source), "disbursement_id", "product")
+    assert 0.005 < len(drawn) / len(loans) < 0.015 and {loan for loan, _ in drawn} <= loans
+    assert {product for _, product in drawn} >= {"PERSONAL", "CONSUMO", "TARJETA"}
