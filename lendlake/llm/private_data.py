@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-# What may be private data.  Quantifiers are possessive or bounded, so matching takes linear time.
+# What may be private data.  Quantifiers are possessive or bounded, so each place of a text is judged in constant time.
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,9}+"
 SECRET = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,512}+(?![0-9A-Za-z])"
 DATE = r"(?<![0-9/-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9/-])"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 PHONE = r"(?:(?<![0-9+])\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|(?<![0-9.-])[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
-CARD = r"(?<![0-9A-Za-z])(?:[0-9][ -]?){12,18}[0-9](?![0-9A-Za-z])"
-CANDIDATE = "|".join((EMAIL, SECRET, CARD, DATE, ADDRESS, PHONE))
+CANDIDATE = "|".join((EMAIL, SECRET, DATE, ADDRESS, PHONE))
+
+# Card numbers are unbroken or grouped as on the card.  Groups of four may end in a shorter one, unless that begins another value.
+CARD = r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
+UNEVEN_CARD = rf"[0-9]{{4}}(?:[ -][0-9]{{4}}){{2,3}}[ -](?!{DATE}|{ADDRESS}|{PHONE})[0-9]{{1,3}}"
+CARD_START, CARD_END = "(?<![0-9A-Za-z])", "(?![0-9A-Za-z])"
 
 # Days from 1900-01-01 up to 2100-01-01: 73,049 = 17 x 4,297, so two uneven halves cover them exactly.
 FIRST_DAY, DAY_HALVES = "1900-01-01", (17, 4297)
@@ -100,6 +104,23 @@ def check_digit(payload: Column) -> Column:
     return ((10 - total % 10) % 10).cast("string")
 
 
+def is_card(digits: Column) -> Column:
+    payload = F.substr(digits, F.lit(1), F.length(digits) - 1)
+    return F.concat(payload, check_digit(payload)) == digits
+
+
+def candidates(text: Column) -> Column:
+    """The pattern of what may be private data in ``text``, with the card numbers it holds spelled out.
+
+    Every place where a card number may start is tried, so that a number before
+    or after a card number is not taken for a part of it.
+    """
+    found = [F.regexp_extract_all(text, F.lit(f"{CARD_START}(?=({shape}){CARD_END})"), F.lit(1)) for shape in (CARD, UNEVEN_CARD)]
+    cards = F.array_distinct(F.filter(F.concat(*found), lambda card: is_card(digits_of(card))))
+    spelled = F.concat(F.lit(f"{CANDIDATE}|{CARD_START}(?:"), F.array_join(cards, "|"), F.lit(f"){CARD_END}"))
+    return F.when(F.size(cards) > 0, spelled).otherwise(CANDIDATE)
+
+
 def pseudonym(match: Column, key: str) -> Column:
     """The pseudonym of one candidate, or the candidate itself if it is not valid private data."""
     digits = digits_of(match)
@@ -110,7 +131,7 @@ def pseudonym(match: Column, key: str) -> Column:
 
     payload = F.substr(digits, F.lit(1), F.length(digits) - 1)
     hidden = permute_text(payload, key, "card")
-    card = F.when(F.concat(payload, check_digit(payload)) == digits, refill(match, F.concat(hidden, check_digit(hidden)))).otherwise(match)
+    card = refill(match, F.concat(hidden, check_digit(hidden)))
 
     local = F.right(digits, F.lit(10))
     phone = refill(match, F.concat(F.substr(digits, F.lit(1), F.length(digits) - 10), permute_text(local, key, "phone")))
@@ -140,10 +161,12 @@ def pseudonym(match: Column, key: str) -> Column:
 
 def pseudonymise(text: Column, key: str) -> Column:
     """``text`` with every valid piece of private data replaced by its pseudonym; null stays null."""
-    between, matches = F.split(text, CANDIDATE, -1), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
-    hidden = F.transform(matches, lambda match: pseudonym(match, key))
-    pieces = F.zip_with(between, hidden, lambda part, new: F.concat(part, F.coalesce(new, F.lit(""))))
-    return F.when(text.rlike(CANDIDATE), F.array_join(pieces, "")).otherwise(text)
+
+    def replaced(pattern: Column) -> Column:
+        hidden = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda match: pseudonym(match, key))
+        return F.array_join(F.zip_with(F.split(text, pattern, -1), hidden, lambda part, new: F.concat(part, F.coalesce(new, F.lit("")))), "")
+
+    return F.transform(F.array(candidates(text)), replaced)[0]  # so the pattern is made once a text
 
 
 def pseudonymise_documents(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
