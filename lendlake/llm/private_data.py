@@ -19,14 +19,21 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-
 SECRET = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,512}+(?![0-9A-Za-z])"
 DATE = r"(?<![0-9/-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9/-])"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
-PHONE = r"(?:(?<![0-9+])\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|(?<![0-9.-])[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
-CANDIDATE = "|".join((EMAIL, SECRET, DATE, ADDRESS, PHONE))
+LOCAL_PHONE = r"(?:(?<![0-9+])\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|(?<![0-9.-])[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 
 # Card numbers are unbroken or grouped as on the card.  Groups of four may end in a shorter one, unless that begins another value.
 CARD = r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
-UNEVEN_CARD = rf"[0-9]{{4}}(?:[ -][0-9]{{4}}){{2,3}}[ -](?!{DATE}|{ADDRESS}|{PHONE})[0-9]{{1,3}}"
+UNEVEN_CARD = rf"[0-9]{{4}}(?:[ -][0-9]{{4}}){{2,3}}[ -](?!{DATE}|{ADDRESS}|{LOCAL_PHONE})[0-9]{{1,3}}"
 CARD_START, CARD_END = "(?<![0-9A-Za-z])", "(?![0-9A-Za-z])"
 
+# International phone numbers have any grouping and 8 to 15 digits: as many as the country fixes, or all up to the next value.
+COUNTRY = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})(?:[ .-]?\(0\))?"
+GAP = r"\)?[ ./-]?\(?"
+LAST_GAP = rf"\)?[ ./-]?(?!{DATE}|{ADDRESS}|{LOCAL_PHONE}|{CARD_START}(?:{CARD}){CARD_END})\(?"
+FIXED_PHONE = rf"(?<![0-9+])\+(?:(?:1|44(?:[ .-]?\(0\))?)(?:{GAP}[0-9]){{10}}|3[34](?:[ .-]?\(0\))?(?:{GAP}[0-9]){{9}})(?![0-9])"
+OTHER_PHONE = rf"(?<![0-9+])\+[0-9](?:{GAP}[0-9]){{7}}(?:{LAST_GAP}[0-9]){{0,7}}(?![0-9])"
+CANDIDATE = "|".join((EMAIL, SECRET, DATE, ADDRESS, FIXED_PHONE, LOCAL_PHONE, OTHER_PHONE))
+
 # Days from 1900-01-01 up to 2100-01-01: 73,049 = 17 x 4,297, so two uneven halves cover them exactly.
 FIRST_DAY, DAY_HALVES = "1900-01-01", (17, 4297)
 
@@ -133,8 +140,9 @@ def pseudonym(match: Column, key: str) -> Column:
     hidden = permute_text(payload, key, "card")
     card = refill(match, F.concat(hidden, check_digit(hidden)))
 
-    local = F.right(digits, F.lit(10))
-    phone = refill(match, F.concat(F.substr(digits, F.lit(1), F.length(digits) - 10), permute_text(local, key, "phone")))
+    country = F.regexp_extract(match, f"^{COUNTRY}", 0)
+    local = F.substr(match, F.length(country) + 1)
+    phone = F.concat(country, refill(local, permute_text(digits_of(local), key, "phone")))
 
     octets = F.transform(F.split(match, r"\."), lambda part: part.cast("int"))
     joined = permute_pair(octets[0] * 256 + octets[1], octets[2] * 256 + octets[3], (65536, 65536), key, "address")
@@ -154,7 +162,7 @@ def pseudonym(match: Column, key: str) -> Column:
         .when(whole("[0-9]{4}-[0-9]{2}-[0-9]{2}"), date("yyyy-MM-dd"))
         .when(whole("[0-9]{2}/[0-9]{2}/[0-9]{4}"), date("dd/MM/yyyy"))
         .when(whole(ADDRESS), address)
-        .when(whole(PHONE), phone)
+        .when(match.startswith("+") | whole(LOCAL_PHONE), phone)
         .otherwise(card)
     )
 
@@ -172,8 +180,9 @@ def pseudonymise(text: Column, key: str) -> Column:
 def pseudonymise_documents(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """``docs`` with the private data in ``column`` replaced; rows, order and other columns stay.
 
-    Covers e-mail names, phone numbers, payment card numbers, IPv4 addresses,
-    dates from 1900 to 2099 and long hexadecimal secrets.  Null and empty texts
+    Covers e-mail names, phone numbers (international ones that start with + and
+    ten digits grouped 3-3-4), payment card numbers, IPv4 addresses, dates from
+    1900 to 2099 and long hexadecimal secrets.  Null and empty texts
     are kept; repeated rows get equal results; lengths do not change, but for
     addresses, whose octets may have fewer or more digits.
     """
