@@ -9,8 +9,10 @@ documents kept out of the training makes the scores honest probabilities.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -25,21 +27,18 @@ TRAIN_DOCUMENTS = 4000
 UNKNOWN = "und"
 
 _PIECE = 1 << 20  # characters hashed at once
-_LETTER_LIMIT = 0x3000
 
 
+@cache
 def _letter_codes() -> np.ndarray:
-    """For each code point below the limit the code of its lower-case letter, or 0 if it is no letter."""
-    codes = np.zeros(_LETTER_LIMIT, dtype=np.uint32)
-    for point in range(_LETTER_LIMIT):
+    """For each code point the code of its lower-case letter, or 0 if it is no letter."""
+    codes = np.zeros(sys.maxunicode + 1, dtype=np.uint32)
+    for point in range(len(codes)):
         if (char := chr(point)).isalpha():
             codes[point] = ord(char.lower()[0])
     return codes
 
 
-_LETTERS = _letter_codes()
-
-
 def ngram_counts(text: str | None) -> np.ndarray | None:
     """Hashed counts of 1- to 3-grams of letters, with word ends as a letter; None if the text has no letter."""
     points = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
@@ -47,8 +46,7 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
     letters = False
     for at in range(0, len(points), _PIECE):
         piece = points[max(0, at - 2) : at + _PIECE]
-        low = np.minimum(piece, _LETTER_LIMIT - 1)
-        codes = np.where(piece < _LETTER_LIMIT, _LETTERS[low], piece)
+        codes = _letter_codes()[piece]
         padded = np.concatenate((np.zeros(2, np.uint32), codes)) if at == 0 else codes
         if at + _PIECE >= len(points):
             padded = np.append(padded, np.uint32(0))
