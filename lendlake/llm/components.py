@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lendlake.llm.storage import stored
 
 
-def _roots(parents: DataFrame) -> DataFrame:
-    """Follow ``parents`` (node, parent < node) up to the nodes that have no parent."""
+def roots_of(parents: DataFrame) -> DataFrame:
+    """Follow ``parents`` (node, parent; no circles) up to the nodes that have no parent."""
     while True:
         above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("grandparent"))
         parents = stored(
@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     rounds: list[DataFrame] = []
     edges = stored(edges, "component-links")
     while not edges.isEmpty():
-        group = _roots(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent")))
+        group = roots_of(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent")))
         rounds.append(group)
         high, low = group.select(F.col("node").alias("high"), F.col("parent").alias("h")), group.select(F.col("node").alias("low"), F.col("parent").alias("l"))
         moved = edges.join(high, "high", "left").join(low, "low", "left")

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.llm.archives import read_archives, write_archives
 from lendlake.llm.decontamination import contamination_report
 from lendlake.llm.language import language_of, train_language_model
 from lendlake.llm.neighbours import nearest_neighbours
@@ -15,7 +16,7 @@ from lendlake.llm.private_data import pseudonymise_documents
 from lendlake.llm.quality import quality_score, train_quality_model
 from lendlake.llm.sharding import shard_documents
 from lendlake.llm.simhash import near_duplicate_groups
-from lendlake.llm.storage import table
+from lendlake.llm.storage import new_folder, table
 from lendlake.llm.webpages import main_text
 
 SHARDS = 16
@@ -90,3 +91,11 @@ def document_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences."""
     pieces = pack_documents(table(spark, folder, "documents"), tokenizer_path())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All web pages written as WARC archives and read back: how each page is stored."""
+    archives = new_folder(spark, "archives")
+    write_archives(table(spark, folder, "pages"), archives)
+    found = read_archives(spark, archives, payloads=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
