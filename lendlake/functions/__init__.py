@@ -12,6 +12,7 @@ from lendlake.functions.columns import (
     parse_iso_date,
     parse_mixed_date,
     rate,
+    row_fingerprint,
     to_double,
     to_int,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "parse_iso_date",
     "parse_mixed_date",
     "rate",
+    "row_fingerprint",
     "to_double",
     "to_int",
 ]

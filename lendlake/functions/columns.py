@@ -8,6 +8,7 @@ a ``try_`` form that yields null instead of raising.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -92,3 +93,9 @@ def delinquent_at(due_date: Column | str, paid_at: Column | str,
 def rate(hits: Column | str, total: Column | str, scale: int = 4) -> Column:
     """``hits / total`` rounded half up to ``scale`` places; null when total is 0 or null."""
     return F.round(F.try_divide(_col(hits).cast("double"), _col(total).cast("double")), scale)
+
+
+def row_fingerprint(columns: Sequence[str]) -> list[Column]:
+    """128 bits that tell a row's values apart, nulls included, as two longs."""
+    nulls = [F.col(c).isNull() for c in columns]
+    return [F.xxhash64(*columns, *nulls).alias("fingerprint_1"), F.xxhash64(F.lit(1), *nulls, *reversed(columns)).alias("fingerprint_2")]

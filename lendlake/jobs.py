@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import streaming
-from lendlake.plans import applications, batch, delinquency, feeds, gold, history, loanbook, models, quality
+from lendlake.plans import applications, batch, daily, delinquency, feeds, gold, history, loanbook, models, quality
 from lendlake.plans.silver import Silver
 from lendlake.sources import RAW_COLUMNS, job_dir, read_extract, read_extracts, read_feed, read_table, snapshot_version, write_table
 
@@ -120,12 +120,18 @@ def lending_batch_run(spark: SparkSession, source_dir: str, fmt: str = "parquet"
     ``fmt`` is "parquet" or "csv" (header files; ``multiline`` if values hold line breaks).
     """
     root = job_dir(spark, source_dir, "batch")
-    return batch.run_batch(spark, read_extracts(spark, source_dir, fmt=fmt, multiline=multiline), root, cutoff)
+    raw = batch.load_deliveries(spark, source_dir, f"{root}/raw", multiline) if fmt == "csv" else read_extracts(spark, source_dir)
+    return batch.run_batch(spark, raw, root, cutoff)
+
+
+def csv_delivery_load(spark: SparkSession, source_dir: str, multiline: bool = False) -> DataFrame:
+    """All raw tables loaded from their CSV files and stored, malformed records apart; returns every row."""
+    return batch.stack_tables(batch.load_deliveries(spark, source_dir, job_dir(spark, source_dir, "raw"), multiline))
 
 
 def lending_incremental_run(spark: SparkSession, source_dir: str, until_load: int | None = None) -> DataFrame:
     """The daily run: new feed loads merged, quarantined rows released, the three metrics refreshed at 2026-03-31."""
-    return batch.run_incremental(
+    return daily.run_daily(
         spark, read_extracts(spark, source_dir), read_feed(spark, source_dir, "application_updates"),
         read_feed(spark, source_dir, "installment_updates"), job_dir(spark, source_dir, "incremental"), until_load=until_load,
         snapshot=snapshot_version(spark, source_dir, RAW_COLUMNS))
@@ -134,7 +140,7 @@ def lending_incremental_run(spark: SparkSession, source_dir: str, until_load: in
 def csv_metric_comparison(spark: SparkSession, source_dir: str, multiline: bool = False) -> DataFrame:
     """The whole batch from header CSV extracts, with its metric CSV files compared with the stored metrics."""
     root = job_dir(spark, source_dir, "csv_batch")
-    batch.run_batch(spark, read_extracts(spark, source_dir, fmt="csv", multiline=multiline), root)
+    batch.run_batch(spark, batch.load_deliveries(spark, source_dir, f"{root}/raw", multiline), root)
     return batch.compare_metric_files(spark, root)
 
 

@@ -28,15 +28,32 @@ def orphans_of(child: DataFrame, parent: DataFrame, key: str,
 
 
 def flag_orphans(child: DataFrame, parent: DataFrame, key: str, flag: str = "is_orphan",
-                 parent_key: str | None = None) -> DataFrame:
+                 parent_key: str | None = None, unique_parent: bool = False) -> DataFrame:
     """Child rows with a boolean ``flag`` that is true for orphans, never null.
 
-    One left join against the distinct parent keys tells both halves apart in a
-    single pass, so a writer can store clean rows and quarantine together.
+    One left join against the parent keys tells both halves apart in a single
+    pass, so a writer can store clean rows and quarantine together.  Say
+    ``unique_parent`` if no parent key repeats: without a step that makes them
+    distinct, Spark can deal the children of one hot key over several tasks.
     """
-    keys = _parent_keys(parent, key, parent_key).distinct().withColumn("__has_parent", F.lit(True))
+    keys = _parent_keys(parent, key, parent_key)
+    keys = (keys if unique_parent else keys.distinct()).withColumn("__has_parent", F.lit(True))
     return (
         child.join(keys, key, "left")
         .withColumn(flag, F.col("__has_parent").isNull())
         .select(*child.columns, flag)
     )
+
+
+def count_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """Child rows, orphans among them, and rows with a null key, in one row.
+
+    Children are counted per key first, so a hot key reaches the join as one row.
+    """
+    per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0))
+    return flag_orphans(per_key, parent, key).agg(
+        total("__n").alias("child_rows"),
+        total(F.when(F.col("is_orphan"), F.col("__n"))).alias("orphan_rows"),
+        total(F.when(F.col(key).isNull(), F.col("__n"))).alias("null_keys"),
+    )

@@ -4,8 +4,8 @@
 and its quarantine come from one pass: typed rows get a ``quarantined`` flag
 from a single left join against the parent keys and are written once,
 partitioned by the flag, so the clean table is the ``quarantined=false``
-partition and the quarantine is ``quarantined=true``.  Row counts come from
-the stored files (footers and partition folders), not from another scan.  Each
+partition and the quarantine is ``quarantined=true``.  Rows are counted as they
+are written, not by another scan.  Each
 parent is read back from storage before its children are checked, which cuts
 lineage between layers and makes the cascade (orphan loans quarantine their
 installments) explicit.
@@ -14,15 +14,16 @@ installments) explicit.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendlake.operators import flag_orphans
-from lendlake.plans import feeds, gold
+from lendlake.plans import gold
 from lendlake.plans.silver import (
     clean_customers,
     clean_loan_applications,
@@ -31,7 +32,7 @@ from lendlake.plans.silver import (
     typed_disbursements,
     typed_installments,
 )
-from lendlake.sources import read_table, write_sorted_csv, write_table
+from lendlake.sources import VersionedStore, read_csv_delivery, read_table, write_sorted_csv, write_table
 from lendlake.sources.extracts import RAW_COLUMNS, check_columns
 from lendlake.sources.sinks import CSV_TEXT
 
@@ -49,6 +50,29 @@ def ingest_bronze(raw: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def load_deliveries(spark: SparkSession, source_dir: str, root: str, multiline: bool = False) -> dict[str, DataFrame]:
+    """Load every raw table from its CSV files below ``source_dir`` and store it, malformed records apart.
+
+    Returns the stored tables; malformed records lie in ``malformed/<table>`` below
+    ``root`` with their file, full text and the reason.
+    """
+    tables = {}
+    for name, columns in RAW_COLUMNS.items():
+        found = read_csv_delivery(spark, f"{source_dir}/{name}.csv", columns, multiline)
+        write_table(found.rows, f"{root}/{name}")
+        write_table(found.malformed, f"{root}/malformed/{name}")
+        tables[name] = read_table(spark, f"{root}/{name}", found.rows.schema)
+    return tables
+
+
+def stack_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all raw tables under one set of columns, null where a table lacks one."""
+    columns = dict.fromkeys(c for names in RAW_COLUMNS.values() for c in names)
+    parts = [df.select(F.lit(name).alias("table_name"), *[F.col(c) if c in RAW_COLUMNS[name] else F.lit(None).cast("string").alias(c) for c in columns])
+             for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _flag(df: DataFrame):
     # Partition values are read back as text; "true"/"false" cast to boolean.
     return df["quarantined"].cast("boolean")
@@ -81,18 +105,11 @@ class SilverStore:
 
 
 def _write_counted(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> dict:
-    """Write ``df`` and count what was stored.
-
-    The count reads the stored table back: Parquet answers it from file footers
-    and partition folders, so no column data is scanned again.
-    """
-    write_table(df, path, partition_by)
-    stored = read_table(df.sparkSession, path, df.schema)
-    if partition_by:
-        row = stored.agg(F.count_if(~_flag(stored)).alias("clean"),
-                         F.count_if(_flag(stored)).alias("quarantined")).first()
-        return {"clean": row["clean"], "quarantined": row["quarantined"]}
-    return {"clean": stored.count()}
+    """Write ``df`` and count its rows while they are written."""
+    quarantined = F.col("quarantined") if partition_by else F.lit(False)
+    written = Observation()
+    write_table(df.observe(written, F.count_if(~quarantined).alias("clean"), F.count_if(quarantined).alias("quarantined")), path, partition_by)
+    return written.get
 
 
 def store_silver(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> tuple[SilverStore, dict[str, int]]:
@@ -143,22 +160,27 @@ def run_batch(spark: SparkSession, raw: dict[str, DataFrame], root: str,
 
 
 def store_metrics(stacked: DataFrame, root: str) -> DataFrame:
-    """Store the stacked metrics with their types, and each as a sorted CSV file; returns them as stored."""
-    write_table(stacked, f"{root}/gold/metrics")
-    metrics = read_table(stacked.sparkSession, f"{root}/gold/metrics")
+    """Store the stacked metrics with their types, and each as a sorted CSV file; returns them as stored.
+
+    Table and files become current together; until then the previous ones stay whole.
+    """
+    store = VersionedStore(stacked.sparkSession, f"{root}/gold", buckets=1)
+    store.put("metrics", stacked, "metric")
+    metrics, files = store.read("metrics"), f"{root}/gold/files-{uuid.uuid4().hex}"
     for metric, cols in METRIC_FILE_COLUMNS.items():
         one = metrics.where(F.col("metric") == metric).select(
             "segment_type", "segment_value", *[F.col(src).alias(dst) for src, dst in cols])
-        write_sorted_csv(one, f"{root}/gold/{metric}_csv", gold.METRIC_SORT)
+        write_sorted_csv(one, f"{files}/{metric}_csv", gold.METRIC_SORT)
+    store.publish(files=files)
     return metrics
 
 
 def read_metric_files(spark: SparkSession, root: str) -> DataFrame:
-    """The metric CSV files below ``root``, stacked like the stored metrics."""
-    parts = []
+    """The current metric CSV files below ``root``, stacked like the stored metrics."""
+    files, parts = VersionedStore(spark, f"{root}/gold").facts["files"], []
     for metric, cols in METRIC_FILE_COLUMNS.items():
         kinds = [f"{name} {'double' if source == 'value' else 'bigint'}" for source, name in cols]
-        file = spark.read.options(**CSV_TEXT, multiLine=True).csv(f"{root}/gold/{metric}_csv", schema=", ".join(["segment_type string, segment_value string", *kinds]))
+        file = spark.read.options(**CSV_TEXT, multiLine=True).csv(f"{files}/{metric}_csv", schema=", ".join(["segment_type string, segment_value string", *kinds]))
         held = {source: F.col(name) for source, name in cols}
         parts.append(file.select(F.lit(metric).alias("metric"), "segment_type", "segment_value", *[
             held.get(c, F.lit(None).cast("bigint")).alias(c) for c in ("hit_count", "row_count", "value")]))
@@ -168,40 +190,13 @@ def read_metric_files(spark: SparkSession, root: str) -> DataFrame:
 def compare_metric_files(spark: SparkSession, root: str) -> DataFrame:
     """Every metric row found in the stored table or in the CSV files, and whether both hold it alike."""
     key, values = gold.STACKED_COLUMNS[:3], gold.STACKED_COLUMNS[3:]
-    stored = read_table(spark, f"{root}/gold/metrics").withColumn("here", F.lit(True)).alias("stored")
+    stored = VersionedStore(spark, f"{root}/gold").read("metrics").withColumn("here", F.lit(True)).alias("stored")
     files = read_metric_files(spark, root).withColumn("here", F.lit(True)).alias("files")
     same = lambda names: reduce(Column.__and__, [F.col(f"stored.{c}").eqNullSafe(F.col(f"files.{c}")) for c in names])
     either = lambda c: F.when(F.col("stored.here"), F.col(f"stored.{c}")).otherwise(F.col(f"files.{c}")).alias(c)
     return stored.join(files, same(key), "full_outer").select(*map(either, [*key, *values]), same(["here", *values]).alias("matches"))
 
 
-def run_incremental(spark: SparkSession, raw: dict[str, DataFrame], status_feed: DataFrame, payment_feed: DataFrame, root: str,
-                    cutoff: dt.date | str = dt.date(2026, 3, 31), until_load: int | None = None, snapshot: str = "") -> DataFrame:
-    """The daily run: merge the loads not applied yet, release rows whose parents arrived, refresh the metrics.
-
-    Payments are merged into clean and quarantined installments alike, and both
-    fact tables are then split anew, so a row leaves the quarantine with its
-    parent's arrival.  ``until_load`` stops at a load; the next run goes on from there.
-    """
-    apps = feeds.upsert_application_status(
-        spark, clean_loan_applications(raw["loan_applications"]), status_feed, f"{root}/applications", until_load=until_load, snapshot=snapshot)
-
-    def split(flagged: DataFrame, name: str) -> DataFrame:
-        write_table(flagged, f"{root}/{name}_checked", ("quarantined",))
-        stored = read_table(spark, f"{root}/{name}_checked", flagged.schema)
-        return stored.where(~_flag(stored)).drop("quarantined")
-
-    loans = typed_disbursements(raw["disbursements"])
-    installments = typed_installments(raw["installments"])
-    merged = feeds.upsert_installment_payments(
-        spark, installments, installments.limit(0), loans, payment_feed, f"{root}/installments",
-        until_load=until_load, include_quarantined=True, snapshot=snapshot).select(*feeds.INSTALLMENT_MERGED_COLUMNS)
-    loans = split(flag_orphan_disbursements(loans, apps), "disbursements")
-    installments = split(flag_orphan_installments(merged, loans), "installments")
-    return store_metrics(gold.stack_metrics(
-        gold.approval_rate(apps), gold.time_to_disbursement(apps, loans), gold.delinquency_rate(apps, loans, installments, cutoff)), root)
-
-
 # Metric file columns: (stacked column, file column) after the two segment columns.
 METRIC_FILE_COLUMNS = {
     "approval_rate": [("hit_count", "approved_count"), ("row_count", "total_count"), ("value", "approval_rate")],

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +57,11 @@ def approval_rate(applications: DataFrame) -> DataFrame:
         },
         counts=["total_count"],
     )
+    return with_approval_rate(sums)
+
+
+def with_approval_rate(sums: DataFrame) -> DataFrame:
+    """Segment sums of approved_count and total_count, with their rate."""
     return sums.select(
         "segment_type", "segment_value", "approved_count", "total_count",
         rate("approved_count", "total_count", 4).alias("approval_rate"),
@@ -91,6 +95,11 @@ def time_to_disbursement(applications: DataFrame, disbursements: DataFrame) -> D
         },
         counts=["disbursed_count"],
     )
+    return with_mean_days(sums)
+
+
+def with_mean_days(sums: DataFrame) -> DataFrame:
+    """Segment sums of disbursed_count, __day_sum and __day_n (rows that have days), with the mean."""
     return sums.select(
         "segment_type", "segment_value", "disbursed_count",
         rate("__day_sum", "__day_n", 2).alias("avg_days_to_disbursement"),
@@ -141,6 +150,11 @@ def delinquency_rate(applications: DataFrame, disbursements: DataFrame, installm
         {"delinquent_count": F.col("delinquent_n"), "due_count": F.col("due_n")},
         counts=["due_count"],
     )
+    return with_delinquency_rate(sums)
+
+
+def with_delinquency_rate(sums: DataFrame) -> DataFrame:
+    """Segment sums of delinquent_count and due_count, with their rate."""
     return sums.select(
         "segment_type", "segment_value", "delinquent_count", "due_count",
         rate("delinquent_count", "due_count", 4).alias("delinquency_rate"),
@@ -149,10 +163,29 @@ def delinquency_rate(applications: DataFrame, disbursements: DataFrame, installm
 
 def delinquency_rate_at_cutoffs(applications: DataFrame, disbursements: DataFrame, installments: DataFrame,
                                 cutoffs: Iterable[dt.date | str]) -> DataFrame:
-    """:func:`delinquency_rate` at each distinct cutoff, with the cutoff as a column."""
+    """:func:`delinquency_rate` at each distinct cutoff, with the cutoff as a column.
+
+    Installments are read once: each counts per loan for every cutoff by which it is due.
+    """
     dates = sorted({c if isinstance(c, dt.date) else dt.date.fromisoformat(c) for c in cutoffs})
-    parts = [delinquency_rate(applications, disbursements, installments, d).select(F.lit(d).alias("cutoff"), "*") for d in dates]
-    return reduce(DataFrame.unionByName, parts)
+    counted = []
+    for i, t in enumerate(dates):
+        due = F.col("due_date") <= F.lit(t)
+        counted += [F.count_if(due).alias(f"due{i}"), F.count_if(due & delinquent_at("due_date", "paid_at", t)).alias(f"delinquent{i}")]
+    per_loan = installments.where(F.col("due_date") <= F.lit(dates[-1])).groupBy("disbursement_id").agg(*counted)
+    cells = (
+        per_loan.join(disbursements.select("disbursement_id", "application_id"), "disbursement_id")
+        .join(applications.select("application_id", "product", "channel", "applied_at"), "application_id")
+    )
+    names = [f"{kind}{i}" for i in range(len(dates)) for kind in ("delinquent", "due")]
+    sums = segmented_sums(cells, segment_dimensions(), {n: F.col(n) for n in names}, counts=[n for n in names if n.startswith("due")])
+    # A segment exists at a cutoff once something is due; the total always does.
+    per_date = [F.struct(F.lit(t).alias("cutoff"), F.when(F.col(f"due{i}") > 0, F.col(f"delinquent{i}")).alias("delinquent_count"), F.col(f"due{i}").alias("due_count"))
+                for i, t in enumerate(dates)]
+    long = sums.select("segment_type", "segment_value", F.explode(F.array(*per_date)).alias("c")).select("segment_type", "segment_value", "c.*")
+    present = long.where((F.col("due_count") > 0) | (F.col("segment_type") == "total"))
+    return present.select("cutoff", "segment_type", "segment_value", "delinquent_count", "due_count",
+                          rate("delinquent_count", "due_count", 4).alias("delinquency_rate"))
 
 
 STACKED_COLUMNS = ["metric", "segment_type", "segment_value", "hit_count", "row_count", "value"]

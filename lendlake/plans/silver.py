@@ -143,7 +143,7 @@ def flag_orphan_disbursements(typed: DataFrame, clean_applications: DataFrame) -
 
 def flag_orphan_installments(typed: DataFrame, clean_disbursements_: DataFrame) -> DataFrame:
     """Typed installments with ``quarantined`` true for orphans (one pass for both halves)."""
-    return flag_orphans(typed, clean_disbursements_, "disbursement_id", flag="quarantined")
+    return flag_orphans(typed, clean_disbursements_, "disbursement_id", flag="quarantined", unique_parent=True)
 
 
 def _raw_cols(raw: DataFrame, table: str) -> list[str]:

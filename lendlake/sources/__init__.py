@@ -1,5 +1,6 @@
 """Readers for the raw extracts and writers for tables and metric files."""
 
+from lendlake.sources.deliveries import Delivery, read_csv_delivery
 from lendlake.sources.extracts import (
     RAW_COLUMNS,
     check_columns,
@@ -9,12 +10,16 @@ from lendlake.sources.extracts import (
     snapshot_version,
 )
 from lendlake.sources.sinks import read_table, write_sorted_csv, write_table
+from lendlake.sources.versions import VersionedStore
 from lendlake.sources.workspace import job_dir, shared_dir
 
 __all__ = [
+    "Delivery",
     "RAW_COLUMNS",
+    "VersionedStore",
     "check_columns",
     "job_dir",
+    "read_csv_delivery",
     "read_extract",
     "read_extracts",
     "read_feed",

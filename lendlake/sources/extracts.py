@@ -14,6 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.sources.deliveries import read_csv_delivery
+
 # Expected header of each raw extract, in delivery order.
 RAW_COLUMNS: dict[str, list[str]] = {
     "customers": ["customer_id", "created_at", "birth_date", "province", "segment"],
@@ -59,22 +61,13 @@ def read_extract(spark: SparkSession, source_dir: str, name: str, fmt: str = "pa
                  multiline: bool = False) -> DataFrame:
     """Read one raw extract with every column as text, defects intact.
 
-    Quotes inside quoted CSV values are doubled.  ``multiline`` is for CSV files whose quoted values hold line breaks; such a
-    file can't be split, so one task reads it whole.
+    CSV extracts may be a folder of files with headers of their own; see
+    :mod:`lendlake.sources.deliveries`, which also has the records left out here as malformed.
     """
     path = _path(source_dir, name, fmt)
     if fmt == "csv":
-        df = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .option("escape", '"')
-            .option("multiLine", multiline)
-            .csv(path)
-        )
-    else:
-        df = spark.read.parquet(path)
+        return read_csv_delivery(spark, path, RAW_COLUMNS.get(name, []), multiline).rows
+    df = spark.read.parquet(path)
     df = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
     return check_columns(df, name, RAW_COLUMNS.get(name, []))
 

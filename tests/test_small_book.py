@@ -15,6 +15,7 @@ import pytest
 
 from lendlake import jobs, streaming
 from lendlake.plans import quality
+from lendlake.sources import VersionedStore
 from lendlake.sources.extracts import RAW_COLUMNS
 
 BOOK = {
@@ -232,9 +233,9 @@ def test_daily_runs_stop_and_resume_at_any_load(spark, book, tmp_path):
     total = {row[0]: row[3:5] for row in whole if row[1] == "total"}
     # a1 was rejected late and a4 approved; p3 has been paid, and p6 is due since a9 arrived.
     assert total == {"approval_rate": (2, 5), "time_to_disbursement": (None, 1), "delinquency_rate": (2, 6)}
-    root = jobs.job_dir(spark, book, "incremental")
-    assert spark.read.parquet(f"{root}/disbursements_checked").where("quarantined = 'true'").count() == 0
-    assert rows(spark.read.parquet(f"{root}/installments_checked").where("quarantined = 'true'"), "installment_id") == {("p7",)}
+    tables = VersionedStore(spark, f"{jobs.job_dir(spark, book, 'incremental')}/tables")
+    assert tables.read("loans").where("quarantined").count() == 0
+    assert rows(tables.read("installments").where("__quarantined"), "installment_id") == {("p7",)}
 
 
 def test_a_replaced_extract_starts_the_merge_anew(spark, book, tmp_path):
