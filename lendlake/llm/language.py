@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from lendlake.llm.storage import values
 
 FEATURES = 1 << 13
-TRAIN_DOCUMENTS = 4000
+TRAIN_DOCUMENTS, MAX_LANGUAGES = 4000, 1000
 UNKNOWN = "und"
 
 _PIECE = 1 << 20  # characters hashed at once
@@ -139,24 +139,35 @@ def fit_ftrl(vectors: list[tuple[np.ndarray, np.ndarray]], labels: list[int], cl
 
 
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The temperature with the least log loss on documents outside the training."""
-    grid = np.geomspace(0.1, 10, 80)
-    losses = [-np.log(softmax(logits / t)[np.arange(len(labels)), labels] + 1e-12).mean() for t in grid]
+    """The temperature with the least log loss on documents outside the training.
+
+    The loss is taken as if one document more had come out wrong, or a model without
+    errors there would claim to be certain.
+    """
+    grid = np.geomspace(0.01, 10, 120)
+    wrong = 1 / (len(labels) + 2)
+    losses = []
+    for t in grid:
+        chances = np.log(softmax(logits / t) + 1e-12)
+        right = chances[np.arange(len(labels)), labels]
+        losses.append(-((1 - wrong) * right + wrong * (chances.sum(axis=1) - right) / max(1, logits.shape[1] - 1)).mean())
     return float(grid[int(np.argmin(losses))])
 
 
-def train_language_model(docs: DataFrame, max_documents: int = TRAIN_DOCUMENTS) -> LanguageModel:
+def train_language_model(docs: DataFrame, max_documents: int = TRAIN_DOCUMENTS, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
     """Fit a model on ``docs`` (text, lang).
 
     Document frequencies cover all rows with a language.  The weights are fitted
     on at most ``max_documents`` rows, shared evenly among the languages and drawn
-    by a hash of the text; a fifth of them only sets the temperature.  Null
+    by a hash of the text; a fifth of them only sets the temperature.  The same rows
+    give the same model however they are partitioned.  Only the ``max_languages``
+    commonest languages are learned, since the weights grow with their number.  Null
     languages and texts without letters teach nothing; without any labelled text
     the model knows no language.
     """
     known = docs.where("lang is not null and text is not null").select("text", "lang")
     frequency, texts = document_frequencies(known.select("text"))
-    counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(1000).collect()}
+    counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()}
     languages = sorted(counts)
     idf = np.log((1 + texts) / (1 + frequency)) + 1
     model = LanguageModel(languages, idf, np.zeros((FEATURES, len(languages))), np.zeros(len(languages)))
@@ -177,8 +188,9 @@ def train_language_model(docs: DataFrame, max_documents: int = TRAIN_DOCUMENTS)
     for language, count in counts.items():
         part = int((1 << 30) * min(1.0, max_documents / len(languages) / count))
         share = F.when(F.col("lang") == language, part).otherwise(share)
-    sample = known.withColumn("draw", draw).where(F.col("draw") < share).limit(max_documents)
-    rows = sample.select("lang", vector("text").alias("v"), F.pmod("draw", F.lit(5)).alias("fold")).collect()
+    sample = known.withColumn("draw", draw).where(F.col("draw") < share)
+    drawn = sample.select("lang", vector("text").alias("v"), "draw", F.crc32(F.col("text").cast("binary")).alias("crc"))
+    rows = drawn.orderBy("draw", "crc", "lang").limit(max_documents).select("lang", "v", F.pmod("draw", F.lit(5)).alias("fold")).collect()
     rows = [row for row in rows if row["v"]["features"]]
     index = {language: k for k, language in enumerate(languages)}
     data = [((np.array(r["v"]["features"]), np.array(r["v"]["values"])), index[r["lang"]], r["fold"] == 0) for r in rows]

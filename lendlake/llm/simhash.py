@@ -137,24 +137,33 @@ def trie_links(keys: np.ndarray, first_bits: int, budget: int) -> np.ndarray:
     return links.root
 
 
-def near_fingerprints(prints: DataFrame, column: str, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links (a, b) that join every two distinct fingerprints within ``max_bits`` bits, directly or through others."""
+def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Links that join every two distinct fingerprints within ``max_bits`` bits, directly or through others.
+
+    ``prints`` has fingerprint and first_id.  The ends a and b of a link are structs
+    that sort by first_id, nulls last, and then by fingerprint.
+    """
     blocks = max_bits + 1
     cuts = [64 * k // blocks for k in range(blocks + 1)]
     least = min(b - a for a, b in zip(cuts, cuts[1:]))
-    value = F.col(column)
+    value = F.col("fingerprint")
     trie = F.explode(F.array(*[F.struct(F.lit(k).alias("trie"), _turned(value, cut).alias("turned")) for k, cut in enumerate(cuts[:-1])]))
-    rows = prints.select(trie.alias("t")).select("t.trie", "t.turned", F.shiftrightunsigned("t.turned", 64 - least).alias("block"))
+    rows = prints.select(trie.alias("t"), F.col("first_id").cast("string")).select(
+        "t.trie", "t.turned", F.shiftrightunsigned("t.turned", 64 - least).alias("block"), "first_id"
+    )
 
     def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def linked(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
             for trie, part in rows.groupby("trie"):
-                keys = np.sort(part["turned"].to_numpy().view(np.uint64))
+                keys = part["turned"].to_numpy().view(np.uint64)
+                order = np.argsort(keys)
+                keys, ids = keys[order], part["first_id"].to_numpy()[order]
                 root = trie_links(keys, least, max_bits)
                 back = np.uint64(cuts[trie])
                 original = ((keys >> back) | (keys << (np.uint64(64) - back))) if cuts[trie] else keys
                 other = np.flatnonzero(root != np.arange(len(root)))
-                yield pd.DataFrame({"a": original[other].view(np.int64), "b": original[root[other]].view(np.int64)})
+                ends = {"a": other, "b": root[other]}
+                yield pd.DataFrame({name: column for end, rows in ends.items() for name, column in ((f"{end}_id", ids[rows]), (end, original[rows].view(np.int64)))})
 
         held = []
         for batch in batches:
@@ -167,7 +176,10 @@ def near_fingerprints(prints: DataFrame, column: str, max_bits: int = MAX_BITS)
         if held:
             yield from linked(pd.concat(held))
 
-    return rows.repartition("trie", "block").sortWithinPartitions("trie", "block").mapInPandas(join, "a bigint, b bigint")
+    links = rows.repartition("trie", "block").sortWithinPartitions("trie", "block").mapInPandas(join, "a_id string, a bigint, b_id string, b bigint")
+    kind = prints.schema["first_id"].dataType
+    end = lambda name: F.struct(F.col(f"{name}_id").isNull().alias("unnamed"), F.col(f"{name}_id").cast(kind).alias("id"), F.col(name).alias("fingerprint"))
+    return links.select(end("a").alias("a"), end("b").alias("b"))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
@@ -181,12 +193,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     """
     prints = stored(docs.select("doc_id", fingerprints(F.col("text"), words).alias("fingerprint")), "fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    groups = connected_components(near_fingerprints(distinct, "fingerprint", max_bits))
-    member = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
-    )
-    named = member.join(member.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
-    return prints.join(named.select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = connected_components(near_fingerprints(distinct, max_bits)).select("node.fingerprint", F.col("component.id").alias("component_id"))
+    named = distinct.join(groups, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
