@@ -17,9 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake import streaming
-from lendlake.plans import applications, batch, daily, delinquency, feeds, gold, history, loanbook, models, quality
+from lendlake.plans import accounts, applications, batch, captures, daily, delinquency, feeds, gold, history, loanbook, models, quality
+from lendlake.plans.segments_explained import segment_gap_explained as explain_segments
 from lendlake.plans.silver import Silver
-from lendlake.sources import RAW_COLUMNS, job_dir, read_extract, read_extracts, read_feed, read_table, snapshot_version, write_table
+from lendlake.sources import RAW_COLUMNS, VersionedStore, job_dir, read_extract, read_extracts, read_feed, read_table, snapshot_version, write_table
 
 
 def _silver(spark: SparkSession, source_dir: str) -> Silver:
@@ -91,6 +92,12 @@ def delinquency_rate_at_cutoff(spark: SparkSession, source_dir: str,
     return gold.delinquency_rate_at_cutoffs(s.loan_applications, s.disbursements_typed, s.installments_typed, cutoffs)
 
 
+def segment_gap_explained(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each segment's metrics beside what its mix of products, channels, months and scores leads to expect."""
+    s = _silver(spark, source_dir)
+    return explain_segments(s.loan_applications, s.disbursements_typed, s.installments_typed)
+
+
 # --- layers and end-to-end batch ----------------------------------------------------
 
 def ingest_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -181,6 +188,18 @@ def loan_book_snapshot_history(spark: SparkSession, source_dir: str) -> DataFram
     return _stored(spark, source_dir, "loan_book_history", lines, ["month_end"])
 
 
+def loan_account_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Charges, payments and running balance of every loan by day, up to 2026-01-15."""
+    s = _silver(spark, source_dir)
+    return accounts.loan_account_statement(s.disbursements, s.installments_typed)
+
+
+def loan_return_by_vintage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the money lent earns after unpaid installments, per disbursement month and product."""
+    s = _silver(spark, source_dir)
+    return accounts.loan_return_by_vintage(s.loan_applications, s.disbursements, s.installments_typed)
+
+
 def days_past_due_aging(spark: SparkSession, source_dir: str) -> DataFrame:
     """Loans and overdue money per days-past-due bucket at 2026-01-15."""
     s = _silver(spark, source_dir)
@@ -446,6 +465,13 @@ def province_normalization_audit(spark: SparkSession, source_dir: str) -> DataFr
     return quality.province_normalization_audit(read_extract(spark, source_dir, "customers"))
 
 
+def extract_changes(spark: SparkSession, root: str, earlier: dict[str, DataFrame], later: dict[str, DataFrame]) -> DataFrame:
+    """Store one full extract below ``root``, then apply what a later one changes; returns the changes."""
+    store = VersionedStore(spark, root)
+    captures.store_extract(store, earlier)
+    return captures.capture_changes(store, later)
+
+
 # --- change feeds ---------------------------------------------------------------------------
 
 def _feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

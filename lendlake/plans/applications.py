@@ -56,12 +56,16 @@ def approval_rate_by_customer_segment(applications: DataFrame, customers: DataFr
     )
 
 
-def approval_rate_by_score_band(applications: DataFrame, width: int = 50, top: int = 950) -> DataFrame:
-    """Approval rate per 50-point credit-score band (lower edge; the top band is open)."""
+def score_band(width: int = 50, top: int = 950) -> Column:
+    """The credit-score band of an application: its lower edge; the top band is open."""
     score = F.col("credit_score")
-    band = F.when(score.isNotNull(), F.least(F.floor(score / width) * width, F.lit(top))).cast("int")
+    return F.when(score.isNotNull(), F.least(F.floor(score / width) * width, F.lit(top))).cast("int")
+
+
+def approval_rate_by_score_band(applications: DataFrame, width: int = 50, top: int = 950) -> DataFrame:
+    """Approval rate per 50-point credit-score band."""
     return (
-        applications.groupBy(band.alias("score_band"))
+        applications.groupBy(score_band(width, top).alias("score_band"))
         .agg(F.sum(_approved_flag()).alias("approved_count"), F.count(F.lit(1)).alias("total_count"))
         .withColumn("approval_rate", rate("approved_count", "total_count", 4))
     )

@@ -12,7 +12,7 @@ Rates are rounded half up: 4 places for rates, 2 for mean days.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,13 +68,14 @@ def with_approval_rate(sums: DataFrame) -> DataFrame:
     )
 
 
-def disbursement_pairs(applications: DataFrame, disbursements: DataFrame) -> DataFrame:
+def disbursement_pairs(applications: DataFrame, disbursements: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Each clean disbursement paired with every clean approved application of its id.
 
-    ``days`` is the signed calendar-day gap from application to disbursement.
+    ``days`` is the signed calendar-day gap from application to disbursement; ``also``
+    names further columns of the application to keep.
     """
     apps = approved_applications(applications).select(
-        "application_id", "product", "channel", "applied_at")
+        "application_id", "product", "channel", "applied_at", *also)
     return (
         disbursements.select("disbursement_id", "application_id", "disbursed_at")
         .join(apps, "application_id", "inner")
@@ -125,12 +126,12 @@ def installment_status_per_loan(installments: DataFrame, cutoff: dt.date | str)
 
 
 def delinquent_loans_joined(applications: DataFrame, disbursements: DataFrame,
-                            installments: DataFrame, cutoff: dt.date | str) -> DataFrame:
+                            installments: DataFrame, cutoff: dt.date | str, also: Sequence[str] = ()) -> DataFrame:
     """Per-loan due/delinquent counts joined to the loan and to every row of its application."""
     per_loan = installment_status_per_loan(installments, cutoff)
     return (
         per_loan.join(disbursements.select("disbursement_id", "application_id"), "disbursement_id")
-        .join(applications.select("application_id", "product", "channel", "applied_at"),
+        .join(applications.select("application_id", "product", "channel", "applied_at", *also),
               "application_id")
     )
 

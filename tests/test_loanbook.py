@@ -99,7 +99,7 @@ def test_trend_equals_metric_at_each_month_end(silver):
     assert len(trend) == 13
     for cutoff in [dt.date(2025, 1, 31), dt.date(2025, 6, 30), dt.date(2026, 1, 31)]:
         total = gold.delinquency_rate(apps, disb, inst, cutoff).where("segment_type = 'total'").first()
-        assert trend[cutoff] == (total.delinquent_count or 0, total.due_count)
+        assert trend[cutoff] == (total.delinquent_count, total.due_count)
 
 
 def test_portfolio_outstanding_matches_loop(silver, frames):
