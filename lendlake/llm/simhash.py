@@ -182,6 +182,15 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return links.select(end("a").alias("a"), end("b").alias("b"))
 
 
+def _named_fingerprints(docs: DataFrame, words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Each document's fingerprint, and per distinct fingerprint its smallest doc_id and its group's."""
+    prints = stored(docs.select("doc_id", fingerprints(F.col("text"), words).alias("fingerprint")), "fingerprints")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    groups = connected_components(near_fingerprints(distinct, max_bits)).select("node.fingerprint", F.col("component.id").alias("component_id"))
+    named = distinct.join(groups, "fingerprint", "left").select("fingerprint", "first_id", F.coalesce("component_id", "first_id").alias("component_id"))
+    return prints, stored(named, "named-fingerprints")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Each document's fingerprint and group.
 
@@ -191,10 +200,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     Repeated rows each return a row; null ids name no group unless all of its ids
     are null; other columns are ignored; an empty table gives no rows.
     """
-    prints = stored(docs.select("doc_id", fingerprints(F.col("text"), words).alias("fingerprint")), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    groups = connected_components(near_fingerprints(distinct, max_bits)).select("node.fingerprint", F.col("component.id").alias("component_id"))
-    named = distinct.join(groups, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id"))
+    prints, named = _named_fingerprints(docs, words, max_bits)
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
@@ -204,6 +210,8 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     Rows whose doc_id is null stay, as they cannot be told apart; of repeated
     rows with one doc_id all stay or go together.  Columns are unchanged.
     """
-    groups = near_duplicate_groups(docs, words, max_bits)
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    _, named = _named_fingerprints(docs, words, max_bits)
+    kept = "_".join(["kept", *docs.columns])
+    # Only ids that name a group are looked up, so copies of one text never meet in a join.
+    naming = named.where("first_id = component_id").select(F.col("first_id").alias("doc_id"), F.lit(True).alias(kept))
+    return docs.join(naming.distinct(), "doc_id", "left").where(F.col(kept).isNotNull() | F.col("doc_id").isNull()).select(*docs.columns)
