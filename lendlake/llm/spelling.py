@@ -34,7 +34,7 @@ _CAPITALS = {code: code + 32 for code in range(65, 91)}
 _LETTERS = 26 + 64
 _PLACE = np.zeros(256, dtype=np.int64)
 _PLACE[97:123], _PLACE[192:] = np.arange(26), np.arange(26, _LETTERS)
-_LEAF, _PAIRS = 32, 1 << 22
+_LEAF, _PAIRS = 32, 1 << 20
 
 
 class Split(NamedTuple):
@@ -153,7 +153,7 @@ def count_words(docs: DataFrame, min_letters: int = MIN_LETTERS) -> DataFrame:
         for batch in batches:
             for text in values(batch.column(0)):
                 seen.update(_WORD.findall(text or ""))
-                if len(seen) > 200_000:
+                if len(seen) > 100_000:
                     yield counted()
         yield counted()
 
