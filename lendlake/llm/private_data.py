@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data, as DataFrame expressions.
 
-Matches are validated first (card numbers by their check digit, addresses by
-their octets, dates by the calendar).  Each valid one is permuted inside its own
+Matches are validated first (card and bank account numbers by their check digits,
+addresses by their octets, dates by the calendar).  Each valid one is permuted inside its own
 format by a keyed Feistel network, so equal values map to equal pseudonyms in
 every document while different values never collide.  Everything else in the
 text stays byte for byte as it was.
@@ -15,24 +15,45 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 # What may be private data.  Quantifiers are possessive or bounded, so each place of a text is judged in constant time.
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,9}+"
+EMAIL = r"(?<![\p{L}\p{M}0-9._%+-])[\p{L}\p{M}0-9._%+-]++@[\p{L}\p{M}0-9-]++(?:\.[\p{L}\p{M}0-9-]++){1,9}+"
 SECRET = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,512}+(?![0-9A-Za-z])"
-DATE = r"(?<![0-9/-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9/-])"
+DATE = r"(?:(?<![0-9/-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9/-])|(?<![0-9.])[0-9]{2}\.[0-9]{2}\.[0-9]{4}(?![0-9]|\.[0-9]))"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 LOCAL_PHONE = r"(?:(?<![0-9+])\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ .-]?|(?<![0-9.-])[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
+FRENCH_PHONE = r"(?<![0-9+])0[1-9](?:[ .-][0-9]{2}){4}(?![0-9])"
+SOCIAL_SECURITY = r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])"
+
+# IPv6 addresses have eight groups, or fewer around one double colon and a digit somewhere.
+GROUP = "[0-9A-Fa-f]{1,4}"
+ADDRESS_6 = rf"(?<![0-9A-Za-z:.])(?:(?:{GROUP}:){{7}}{GROUP}|(?=[A-Fa-f:]{{0,39}}[0-9])(?:{GROUP}:){{1,6}}:(?:{GROUP}(?::{GROUP}){{0,5}})?)(?![0-9A-Za-z:])"
+
+#: What a number of no fixed length must not run into.
+NUMBER = "|".join((DATE, ADDRESS, LOCAL_PHONE, FRENCH_PHONE, SOCIAL_SECURITY, ADDRESS_6))
+
+# Access keys start with a mark of the service that issues them.
+KEY_MARK = "(?:AKIA|ASIA|AIza|(?:sk|pk|rk)_(?:live|test)_|sk-|gh[opsur]_|github_pat_|glpat-|xox[abprs]-)"
+ACCESS_KEY = rf"(?<![0-9A-Za-z_-]){KEY_MARK}[0-9A-Za-z_-]{{16,512}}+"
+
+# Bank account numbers (IBAN): countries by the number of characters; those of other countries are found where unbroken.
+ACCOUNT_LENGTHS = {16: "BE", 18: "DK|FI|NL", 20: "AT|LU", 21: "CH", 22: "DE|GB|IE", 24: "CZ|ES|SE", 25: "PT", 27: "FR|GR|IT", 28: "PL"}
+ACCOUNT = "(?<![0-9A-Za-z])(?:%s|[A-Z]{2}[0-9]{2}[0-9A-Z]{11,30})(?![0-9A-Za-z])" % "|".join(
+    f"(?:{countries})[0-9]{{2}}(?: ?[0-9A-Z]){{{length - 4}}}" for length, countries in ACCOUNT_LENGTHS.items()
+)
 
 # Card numbers are unbroken or grouped as on the card.  Groups of four may end in a shorter one, unless that begins another value.
 CARD = r"[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}"
-UNEVEN_CARD = rf"[0-9]{{4}}(?:[ -][0-9]{{4}}){{2,3}}[ -](?!{DATE}|{ADDRESS}|{LOCAL_PHONE})[0-9]{{1,3}}"
+UNEVEN_CARD = rf"[0-9]{{4}}(?:[ -][0-9]{{4}}){{2,3}}[ -](?!{NUMBER})[0-9]{{1,3}}"
 CARD_START, CARD_END = "(?<![0-9A-Za-z])", "(?![0-9A-Za-z])"
 
 # International phone numbers have any grouping and 8 to 15 digits: as many as the country fixes, or all up to the next value.
 COUNTRY = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})(?:[ .-]?\(0\))?"
 GAP = r"\)?[ ./-]?\(?"
-LAST_GAP = rf"\)?[ ./-]?(?!{DATE}|{ADDRESS}|{LOCAL_PHONE}|{CARD_START}(?:{CARD}){CARD_END})\(?"
+LAST_GAP = rf"\)?[ ./-]?(?!{NUMBER}|{CARD_START}(?:{CARD}){CARD_END})\(?"
 FIXED_PHONE = rf"(?<![0-9+])\+(?:(?:1|44(?:[ .-]?\(0\))?)(?:{GAP}[0-9]){{10}}|3[34](?:[ .-]?\(0\))?(?:{GAP}[0-9]){{9}})(?![0-9])"
 OTHER_PHONE = rf"(?<![0-9+])\+[0-9](?:{GAP}[0-9]){{7}}(?:{LAST_GAP}[0-9]){{0,7}}(?![0-9])"
-CANDIDATE = "|".join((EMAIL, SECRET, DATE, ADDRESS, FIXED_PHONE, LOCAL_PHONE, OTHER_PHONE))
+CANDIDATE = "|".join((EMAIL, SECRET, ACCESS_KEY, ACCOUNT, ADDRESS_6, DATE, ADDRESS, SOCIAL_SECURITY, FIXED_PHONE, LOCAL_PHONE, FRENCH_PHONE, OTHER_PHONE))
+#: Every candidate holds one of these; most texts hold none, and need no closer look.
+SIGN = f"[0-9@]|[A-Fa-f]{{32}}|{KEY_MARK}"
 
 # Days from 1900-01-01 up to 2100-01-01: 73,049 = 17 x 4,297, so two uneven halves cover them exactly.
 FIRST_DAY, DAY_HALVES = "1900-01-01", (17, 4297)
@@ -63,14 +84,19 @@ def permute_pair(left: Column, right: Column, sizes: tuple[int, int], key: str,
 def permute_text(text: Column, key: str, kind: str, letters: int = 26) -> Column:
     """A keyed permutation of texts of one shape: digits stay digits, letters stay letters of their case.
 
-    Only the first ``letters`` letters of the alphabet are moved.
+    Only the first ``letters`` letters of the alphabet are moved; accented Latin letters
+    move among themselves if all are.
     """
 
+    ranges = [(48, 10), (65, letters), (97, letters)]
+    if letters == 26:
+        ranges += [(192, 23), (216, 7), (224, 23), (248, 7)]
+
     def shifted(half: Column, digest: Column) -> Column:
         def symbol(char: Column, place: Column) -> Column:
             by = F.conv(F.substr(digest, (place % 32) * 2 + 1, F.lit(2)), 16, 10).cast("int")
             code, out = F.ascii(char), char
-            for first, count in ((48, 10), (65, letters), (97, letters)):
+            for first, count in ranges:
                 out = F.when(code.between(first, first + count - 1), F.char((code - first + by) % count + first)).otherwise(out)
             return out
 
@@ -116,6 +142,28 @@ def is_card(digits: Column) -> Column:
     return F.concat(payload, check_digit(payload)) == digits
 
 
+def account_remainder(account: Column) -> Column:
+    """The remainder modulo 97 of an IBAN without spaces, its first four characters moved to the end; 1 if it is valid."""
+    moved = F.concat(F.substr(account, F.lit(5)), F.substr(account, F.lit(1), F.lit(4)))
+
+    def step(rest: Column, char: Column) -> Column:
+        code = F.ascii(char)
+        return F.when(code < 65, (rest * 10 + code - 48) % 97).otherwise((rest * 100 + code - 55) % 97)
+
+    return F.aggregate(F.split(moved, ""), F.lit(0), step)
+
+
+def hidden_account(match: Column, key: str) -> Column:
+    """The pseudonym of an IBAN: same country and grouping, valid check digits; the match itself if it is not valid."""
+    plain = F.replace(match, F.lit(" "), F.lit(""))
+    country, hidden = F.substr(plain, F.lit(1), F.lit(2)), permute_text(F.substr(plain, F.lit(5)), key, "account")
+    check = F.lpad((98 - account_remainder(F.concat(country, F.lit("00"), hidden))).cast("string"), 2, "0")
+    new = F.concat(country, check, hidden)
+    nth = lambda place: F.length(F.replace(F.substr(match, F.lit(1), place + 1), F.lit(" "), F.lit("")))
+    fill = lambda char, place: F.when(char == " ", char).otherwise(F.substr(new, nth(place), F.lit(1)))
+    return F.when(account_remainder(plain) == 1, F.array_join(F.transform(F.split(match, ""), fill), "")).otherwise(match)
+
+
 def candidates(text: Column) -> Column:
     """The pattern of what may be private data in ``text``, with the card numbers it holds spelled out.
 
@@ -144,6 +192,10 @@ def pseudonym(match: Column, key: str) -> Column:
     local = F.substr(match, F.length(country) + 1)
     phone = F.concat(country, refill(local, permute_text(digits_of(local), key, "phone")))
 
+    french = F.concat(F.lit("0"), refill(F.substr(match, F.lit(2)), permute_text(F.substr(digits, F.lit(2)), key, "phone")))
+    mark = F.regexp_extract(match, f"^{KEY_MARK}", 0)
+    access_key = F.concat(mark, permute_text(F.substr(match, F.length(mark) + 1), key, "secret"))
+
     octets = F.transform(F.split(match, r"\."), lambda part: part.cast("int"))
     joined = permute_pair(octets[0] * 256 + octets[1], octets[2] * 256 + octets[3], (65536, 65536), key, "address")
     parts = [F.floor(half / 256) if high else half % 256 for half in (joined["left"], joined["right"]) for high in (True, False)]
@@ -159,9 +211,15 @@ def pseudonym(match: Column, key: str) -> Column:
     return (
         F.when(match.contains("@"), email)
         .when(whole(SECRET), permute_text(match, key, "secret", letters=6))
+        .when(whole(ACCESS_KEY), access_key)
+        .when(whole(ACCOUNT), hidden_account(match, key))
+        .when(whole(ADDRESS_6), permute_text(match, key, "address", letters=6))
         .when(whole("[0-9]{4}-[0-9]{2}-[0-9]{2}"), date("yyyy-MM-dd"))
         .when(whole("[0-9]{2}/[0-9]{2}/[0-9]{4}"), date("dd/MM/yyyy"))
+        .when(whole(r"[0-9]{2}\.[0-9]{2}\.[0-9]{4}"), date("dd.MM.yyyy"))
         .when(whole(ADDRESS), address)
+        .when(whole(SOCIAL_SECURITY), refill(match, permute_text(digits, key, "social security")))
+        .when(whole(FRENCH_PHONE), french)
         .when(match.startswith("+") | whole(LOCAL_PHONE), phone)
         .otherwise(card)
     )
@@ -174,15 +232,17 @@ def pseudonymise(text: Column, key: str) -> Column:
         hidden = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda match: pseudonym(match, key))
         return F.array_join(F.zip_with(F.split(text, pattern, -1), hidden, lambda part, new: F.concat(part, F.coalesce(new, F.lit("")))), "")
 
-    return F.transform(F.array(candidates(text)), replaced)[0]  # so the pattern is made once a text
+    hidden = F.transform(F.array(candidates(text)), replaced)[0]  # so the pattern is made once a text
+    return F.when(text.rlike(SIGN), hidden).otherwise(text)
 
 
 def pseudonymise_documents(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """``docs`` with the private data in ``column`` replaced; rows, order and other columns stay.
 
-    Covers e-mail names, phone numbers (international ones that start with + and
-    ten digits grouped 3-3-4), payment card numbers, IPv4 addresses, dates from
-    1900 to 2099 and long hexadecimal secrets.  Null and empty texts
+    Covers e-mail names, phone numbers (international ones that start with +, ten
+    digits grouped 3-3-4, French ones in pairs), payment card and bank account numbers
+    (IBAN), US social security numbers, IPv4 and IPv6 addresses, dates from 1900 to
+    2099, long hexadecimal secrets and access keys of well-known services.  Null and empty texts
     are kept; repeated rows get equal results; lengths do not change, but for
     addresses, whose octets may have fewer or more digits.
     """
