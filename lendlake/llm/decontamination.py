@@ -5,20 +5,24 @@ words stream through it, which gives, at each word, the longest run ending there
 that occurs in some item.  Where that run reaches the window length (or covers a
 whole shorter item) the document repeats benchmark text.
 
-Items are read in blocks of a bounded number of words, one automaton each, so
-neither the driver nor a worker ever holds a larger benchmark whole.
+Items are dealt into blocks of a bounded number of words.  Spark tasks build one
+automaton for each, so neither the driver nor a worker ever holds a larger
+benchmark whole.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import pickle
 import re
 from collections.abc import Callable, Iterable, Iterator
 
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendlake.llm.storage import stored
@@ -145,17 +149,22 @@ class ItemAutomaton:
         return runs, items
 
 
-def _blocks(items: DataFrame, words: int) -> Iterator[list[tuple[object, list[bytes]]]]:
-    """The items' ids and words, in lists of about ``words`` words."""
-    block, held = [], 0
-    for item, text in items.select("item_id", "text").where("text is not null").toLocalIterator():
-        block.append((item, tokens := words_of(text)))
-        held += len(tokens)
-        if held >= words:
-            yield block
-            block, held = [], 0
-    if block:
-        yield block
+def item_automata(items: DataFrame, window: int, block_words: int) -> DataFrame:
+    """The automata of all items, one a row: ``automaton``, pickled.  Each holds about ``block_words`` words.
+
+    Repeated items count once, so that none fills a block.
+    """
+    items = items.select("item_id", "text").where("text is not null").distinct()
+    size = F.size(F.regexp_extract_all("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), F.lit(0)))
+    words = items.agg(F.sum(size)).first()[0] or 0
+    blocks = -(-words // block_words)
+
+    def build(block: pd.DataFrame) -> pd.DataFrame:
+        known = ((None if pd.isna(item) else item, words_of(text)) for item, text in zip(block["item"], block["text"]))
+        return pd.DataFrame({"automaton": [pickle.dumps(ItemAutomaton(known, window))]})
+
+    dealt = items.select(F.col("item_id").cast("string").alias("item"), "text", F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, blocks))).alias("block"))
+    return stored(dealt.groupBy("block").applyInPandas(build, "automaton binary"), "benchmark-automata")
 
 
 def _union(runs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -183,43 +192,54 @@ def scan_documents(
 ) -> DataFrame:
     """Stream ``docs`` past all ``items``; ``finish`` turns rows, their texts and what was found into the result.
 
-    One pass over the documents serves a block of items.  Between blocks the rows
-    are stored with what was found so far, so that a worker holds one automaton.
+    The last block of items is searched for while the result is made.  For each block
+    before it, the texts are read once and only what was found is stored, by the
+    text's hash, to be joined to the documents at the end.
     """
+    context = docs.sparkSession.sparkContext
     width, place = len(docs.columns), docs.columns.index("text")
     name = "_".join(["found", *docs.columns])
-    between = T.StructType([*docs.schema.fields, T.StructField(name, T.StringType())])
 
-    def scanner(automaton: Broadcast, last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(automaton: Broadcast, text: str | None) -> Found:
+        runs, ids = automaton.value.spans(words_of(text))
+        return runs, {str(item) for item in ids if item is not None}
+
+    def finder(automaton: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at in range(0, batch.num_rows, _ROWS):
+                    keys, texts = (column.to_pylist() for column in batch.slice(at, _ROWS).columns)
+                    hits = [(key, json.dumps((found[0], sorted(found[1])))) for key, text in zip(keys, texts) if (found := search(automaton, text))[0]]
+                    yield pa.RecordBatch.from_arrays([pa.array(column, pa.string()) for column in (zip(*hits) if hits else ([], []))], names=["key", "found"])
+
+        return find
+
+    def finisher(automaton: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for at in range(0, batch.num_rows, _ROWS):
                     part = batch.slice(at, _ROWS)
                     texts = part.column(place).to_pylist()
-                    found = []
-                    for text in texts:
-                        runs, ids = automaton.value.spans(words_of(text))
-                        found.append((runs, {str(item) for item in ids if item is not None}))
+                    found = [search(automaton, text) for text in texts]
                     if part.num_columns > width:
-                        before = map(json.loads, part.column(width).to_pylist())
-                        found = [(_union([*runs, *map(tuple, old)]), ids.union(known)) for (runs, ids), (old, known) in zip(found, before)]
+                        for k, before in enumerate(part.column(width).to_pylist()):
+                            for runs, ids in map(json.loads, before or ()):
+                                found[k] = _union([*found[k][0], *map(tuple, runs)]), found[k][1].union(ids)
                         part = part.select(range(width))
-                    if last:
-                        yield finish(part, texts, found)
-                    else:
-                        column = pa.array([json.dumps((runs, sorted(ids))) for runs, ids in found], pa.string())
-                        yield pa.RecordBatch.from_arrays([*part.columns, column], names=[*part.schema.names, name])
-
-        return scan
-
-    blocks = _blocks(items, block_words)
-    block, following = next(blocks, []), next(blocks, None)
-    while following is not None:
-        automaton = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))
-        docs = stored(docs.mapInArrow(scanner(automaton, False), between), "benchmark-scan")
-        block, following = following, next(blocks, None)
-    automaton = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))
-    return docs.mapInArrow(scanner(automaton, True), schema)
+                    yield finish(part, texts, found)
+
+        return last
+
+    automaton, earlier = context.broadcast(ItemAutomaton([], window)), None
+    for number, row in enumerate(item_automata(items, window, block_words).toLocalIterator()):
+        if number:
+            hits = stored(docs.select(F.md5("text"), "text").mapInArrow(finder(automaton), "key string, found string"), "benchmark-hits")
+            earlier = hits if earlier is None else earlier.unionByName(hits)
+        automaton = context.broadcast(pickle.loads(row.automaton))
+    if earlier is not None:
+        known = earlier.groupBy("key").agg(F.collect_set("found").alias(name))
+        docs = docs.join(known, F.md5(docs["text"]) == known["key"], "left").drop(known["key"])
+    return docs.mapInArrow(finisher(automaton), schema)
 
 
 def contamination_report(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
