@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,23 +82,38 @@ def store_map(spark: SparkSession, folder: str, version: int, shard_of_slot: lis
     rows.write.parquet(f"{folder}/version={version}")
 
 
-def load_map(spark: SparkSession, folder: str, version: int) -> list[int]:
-    """The shard of every virtual slot in a stored version of the map."""
-    rows = spark.read.parquet(f"{folder}/version={version}").select("virtual_slot", "shard").collect()
-    return [shard for _, shard in sorted(map(tuple, rows))]
+def load_map(spark: SparkSession, folder: str, version: int | None = None) -> tuple[int, list[int]]:
+    """A stored version of the map, the latest if none is named: its number, and the shard of every virtual slot.
+
+    Version 0 without slots if nothing is stored yet.
+    """
+    try:
+        stored_maps = spark.read.parquet(folder)
+    except AnalysisException as error:
+        if version is None and error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return 0, []
+        raise
+    if version is None:
+        version = stored_maps.agg(F.max("version")).first()[0]
+    rows = stored_maps.where(F.col("version") == version).select("virtual_slot", "shard").collect()
+    return version, [shard for _, shard in sorted(map(tuple, rows))]
 
 
 def shard_documents(docs: DataFrame, shards: int = 16, slots: int = SLOTS, map_folder: str | None = None) -> DataFrame:
     """Place every document in one of ``shards`` shards of near equal bytes.
 
     Returns doc_id, size (UTF-8 bytes plus one), text_crc32, virtual_slot, shard
-    and slot, the row's place in its shard from 0 without gaps.  Version 1 of the
-    map deals slots out in turn; version 2 is that map rebalanced by the bytes
-    the slots hold.  Both are stored in ``map_folder`` (a new shared folder if
-    none is given).  Null texts count as empty; repeated rows each keep a place;
+    and slot, the row's place in its shard from 0 without gaps.  The latest map in
+    ``map_folder`` is rebalanced by the bytes that its slots now hold, and stored as
+    the next version if that moved any slot.  A folder without a map (a new shared one,
+    if none is given) first gets version 1, which deals slots out in turn; a stored map
+    keeps its own number of slots.  Null texts count as empty; repeated rows each keep a place;
     an empty table gives no rows; other columns are ignored.
     """
     spark = docs.sparkSession
+    map_folder = map_folder or new_folder(spark, "slot-map")
+    version, current = load_map(spark, map_folder)
+    slots = len(current) or slots
     text = F.coalesce(F.col("text"), F.lit(""))
     records = stored(
         docs.select(
@@ -112,11 +128,12 @@ def shard_documents(docs: DataFrame, shards: int = 16, slots: int = SLOTS, map_f
     for slot, size, rows in records.groupBy("virtual_slot").agg(F.sum("size"), F.count("*")).collect():
         slot_bytes[slot], slot_rows[slot] = size, rows
 
-    map_folder = map_folder or new_folder(spark, "slot-map")
-    first = [slot % shards for slot in range(slots)]
-    edited = rebalance(first, slot_bytes, shards)
-    store_map(spark, map_folder, 1, first, slot_bytes)
-    store_map(spark, map_folder, 2, edited, slot_bytes)
+    if not current:
+        version, current = 1, [slot % shards for slot in range(slots)]
+        store_map(spark, map_folder, version, current, slot_bytes)
+    edited = rebalance(current, slot_bytes, shards)
+    if edited != current:
+        store_map(spark, map_folder, version + 1, edited, slot_bytes)
 
     before, filled = [0] * slots, [0] * shards
     for slot, shard in enumerate(edited):
