@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +52,35 @@ STAGES = [
 ]
 
 
+def changes_by_source(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per source: rows and characters before and after a stage, and how many rows it dropped and changed.
+
+    Rows are told apart by id and text; repeated rows count each, null sources are one source.
+    """
+    text = F.coalesce("text", F.lit(""))
+    row = ["source", "doc_id", F.xxhash64("text").alias("hash"), F.length(text).cast("long").alias("chars")]
+    both = before.select(*row, F.lit(1).alias("into"), F.lit(0).alias("out")).unionByName(after.select(*row, F.lit(0).alias("into"), F.lit(1).alias("out")))
+    rows = both.groupBy("source", "doc_id", "hash", "chars").agg(F.sum("into").alias("into"), F.sum("out").alias("out"))
+    return rows.groupBy("source").agg(
+        F.sum("into").alias("rows_in"),
+        F.sum("out").alias("rows_out"),
+        (F.sum("into") - F.sum("out")).alias("dropped"),
+        F.sum(F.greatest(F.col("out") - F.col("into"), F.lit(0))).alias("changed"),
+        F.sum(F.col("chars") * F.col("into")).alias("chars_in"),
+        F.sum(F.col("chars") * F.col("out")).alias("chars_out"),
+    )
+
+
+def source_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What each stage before packing dropped and changed, per source of documents: which sources are worth keeping."""
+    docs, reports = table(spark, folder, "documents"), []
+    for place, (name, stage) in enumerate(STAGES[:-1], 1):
+        left = stored(stage(spark, docs, folder), f"report-{name}")
+        reports.append(changes_by_source(docs, left).withColumns({"step": F.lit(place), "stage": F.lit(name)}))
+        docs = left
+    return reduce(DataFrame.unionByName, reports)
+
+
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents below ``folder``; each stage's result is stored for the next."""
     docs = table(spark, folder, "documents")
