@@ -70,3 +70,12 @@ def test_pipeline_from_documents_to_sequences(spark, tmp_path):
     assert kept >= set(range(2, 60)) and not kept & set(range(60, 120)) and len(kept & {0, 120}) == 1
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 1024").count() == 0
     assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
+
+
+def test_changes_are_counted_by_source(spark):
+    schema = "doc_id long, text string, source string"
+    before = spark.createDataFrame([(1, "abc", "a"), (2, "de", "a"), (3, None, "a"), (4, "x", None), (4, "x", None), (5, "gone", "b")], schema)
+    after = spark.createDataFrame([(1, "abc", "a"), (2, "d", "a"), (4, "x", None)], schema)
+    got = {row[0]: tuple(row)[1:] for row in corpus_pipeline.changes_by_source(before, after).collect()}
+    assert got == {"a": (3, 2, 1, 1, 5, 4), None: (2, 1, 1, 0, 2, 1), "b": (1, 0, 1, 0, 4, 0)}
+    assert corpus_pipeline.changes_by_source(before.limit(0), after.limit(0)).count() == 0
