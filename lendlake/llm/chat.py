@@ -88,27 +88,44 @@ def format_chats(turns: DataFrame) -> DataFrame:
     the part of ``formatted`` a model learns from (the assistant's text; length 0
     for other roles).  Turns are ordered by turn, then role and text; repeated rows
     are turns of their own.  Null roles and texts are empty ones, null turns come
-    first, and rows without conv_id form one conversation.  A turn is rendered as
-    it streams by, so a conversation of any length fits in memory.
+    first, and rows without conv_id form one conversation.  Turns are rendered and
+    checked where they are read; only numbering them takes a conversation's turns
+    together, and there they stream by, so a conversation of any length fits in memory.
     """
 
     def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rendered = [render_turn(role, text) for role, text in zip(batch["role"], batch["text"])]
+            spans = [next(parse(text))[2:] for text in rendered]
+            learned = batch["role"] == LEARNED_ROLE
+            yield batch[["conv_id", "turn", "role"]].assign(
+                formatted=rendered,
+                loss_start=[first for first, _ in spans],
+                loss_length=[last - first if learns else 0 for (first, last), learns in zip(spans, learned)],
+                text_length=[last - first for first, last in spans],
+            )
+
+    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, position = object(), 0
         for batch in batches:
-            rows = []
-            for conversation, role, text in zip(batch["conv_id"].astype("Int64"), batch["role"], batch["text"]):
-                conversation = None if conversation is pd.NA else conversation
+            positions = []
+            for conversation in batch["conv_id"].astype("Int64").astype(object).where(batch["conv_id"].notna(), None):
                 position = position + 1 if conversation == current else 0
                 current = conversation
-                rendered = render_turn(role, text)
-                _, _, first, last = next(parse(rendered))
-                rows.append((conversation, position, rendered, first, last - first if role == LEARNED_ROLE else 0))
-            out = pd.DataFrame(rows, columns=["conv_id", "position", "formatted", "loss_start", "loss_length"])
-            yield out.astype({"conv_id": "Int64"})
-
-    text = lambda name: F.coalesce(F.col(name), F.lit("")).alias(name)
-    ordered = turns.select("conv_id", "turn", text("role"), text("text")).repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.drop("turn").mapInPandas(render, "conv_id bigint, position bigint, formatted string, loss_start int, loss_length int")
+                positions.append(position)
+            yield batch.assign(position=positions)
+
+    filled = lambda name: F.coalesce(F.col(name), F.lit("")).alias(name)
+    turns = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), filled("role"), filled("text"))
+    kind = "conv_id long, turn long, role string, formatted string, loss_start int, loss_length int, text_length int"
+    rendered = turns.mapInPandas(render, kind)
+    # The source text, read back from the rendered one, settles the order of turns with one number and role.
+    text = F.substring("formatted", F.col("loss_start") + 1, F.col("text_length"))
+    for char, name in reversed(_NAMES.items()):
+        text = F.replace(text, F.lit(name), F.lit(char))
+    ordered = rendered.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", text)
+    kept = ordered.select("conv_id", "formatted", "loss_start", "loss_length")
+    return kept.mapInPandas(number, "conv_id long, position long, formatted string, loss_start int, loss_length int")
 
 
 def chat_digest(formatted: DataFrame) -> DataFrame:
