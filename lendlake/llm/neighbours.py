@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.storage import stored
 
-SHARD_VECTORS = 8192
+SHARD_VECTORS = 65536  # building and searching a graph cost nearly the same a vector at any size up to this one
 QUERY_BLOCK = 16384
 DEGREE, BEAM, RELAX = 28, 64, 1.2
 SEARCH_BEAM = 128
