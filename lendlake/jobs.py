@@ -565,7 +565,7 @@ def _feed_stream_args(spark: SparkSession, source_dir: str, name: str, job: str)
 def stream_application_latest_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streaming: current status of every application from the status feed."""
     return streaming.latest_status_stream(
-        spark, *_feed_stream_args(spark, source_dir, "application_updates", "latest_status"))
+        spark, *_feed_stream_args(spark, source_dir, "application_updates", "status_by_bucket"))
 
 
 def stream_daily_decisions_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ the checkpoint.
 * ``latest_status_stream``: current status per application.  Changes are
   deduplicated on ``change_id`` in Spark's state store, then aggregated with a
   max over (updated_at, change_id, status), which is independent of how rows
-  are split into batches.
+  are split into batches.  A batch rewrites only the stored buckets that hold
+  applications it changed.
 * ``collected_by_load_stream``: payments, reversals and money collected per
   load, deduplicated on ``change_id``; the running total is a cumulative sum
   over the (few) load rows when read.
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendlake.functions import to_double
-from lendlake.sources import read_table, write_table
+from lendlake.sources import VersionedStore, read_table, write_table
 
 
 def _stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -50,7 +51,11 @@ def _run(query_writer, checkpoint: str) -> None:
 
 
 def latest_status_stream(spark: SparkSession, feed_path: str, schema: StructType, root: str) -> DataFrame:
-    """Current status, change count and first load per application, maintained from the feed."""
+    """Current status, change count and first load per application, maintained from the feed.
+
+    The table is empty while nothing has arrived.  A batch that is run again after a
+    stop changes nothing, as the table remembers the last batch it holds.
+    """
     agg = (
         _stream(spark, feed_path, schema)
         .dropDuplicates(["change_id"])
@@ -62,11 +67,26 @@ def latest_status_stream(spark: SparkSession, feed_path: str, schema: StructType
         )
     )
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, f"{root}/table")
-
-    _run(agg.writeStream.outputMode("complete").foreachBatch(sink), f"{root}/_checkpoint")
-    return read_table(spark, f"{root}/table").select(
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        store = VersionedStore(batch.sparkSession, f"{root}/table")
+        if batch_id <= store.facts.get("batch", -1):
+            return
+        # Stored first: reading the batch again would run its stateful part again.
+        write_table(batch, f"{root}/changed")
+        changed = read_table(batch.sparkSession, f"{root}/changed", batch.schema)
+        touched = None
+        rows = changed
+        if "status" in store.files:
+            touched = store.touched(changed, "application_id")
+            held, new = store.read("status", touched), changed.select(F.col("application_id").alias("changed_id"))
+            rows = held.join(new, F.col("application_id").eqNullSafe(F.col("changed_id")), "left_anti").unionByName(changed)
+        store.put("status", rows, "application_id", touched)
+        store.publish(batch=batch_id)
+
+    _run(agg.writeStream.outputMode("update").foreachBatch(merge), f"{root}/_checkpoint")
+    store = VersionedStore(spark, f"{root}/table")
+    current = store.read("status") if "status" in store.files else spark.createDataFrame([], agg.schema)
+    return current.select(
         "application_id", F.col("c.status").alias("status"), F.col("c.updated_at").alias("updated_at"),
         "changes", "first_seen_load")
 

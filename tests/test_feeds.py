@@ -1,5 +1,6 @@
 """Change-feed merges and streams: resuming gives the same result as one run."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from lendlake import streaming
 from lendlake.plans import feeds
 from lendlake.plans.silver import Silver
-from lendlake.sources import read_extracts, read_feed
+from lendlake.sources import VersionedStore, read_extracts, read_feed
 
 
 def _rows(df, cols):
@@ -99,6 +100,24 @@ def test_latest_status_stream_survives_restart(spark, data_root):
     assert _rows(batch, ["application_id", "status", "updated_at"]) == _rows(once, ["application_id", "status", "updated_at"])
 
 
+def test_latest_status_stream_rewrites_only_what_changed(spark):
+    schema = "change_id long, application_id string, status string, updated_at timestamp_ntz, load_id long"
+    moment = dt.datetime(2026, 3, 1, 12)
+    deliver = lambda rows: _deliver(spark.createDataFrame([(i, a, s, moment + dt.timedelta(hours=i), 1) for i, a, s in rows], schema), landing)
+    landing, root = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    kind = spark.createDataFrame([], schema).schema
+    deliver([])
+    assert streaming.latest_status_stream(spark, landing, kind, root).count() == 0
+    deliver([(i, f"a{i}", "PENDING") for i in range(1, 60)] + [(60, None, "PENDING")])
+    assert streaming.latest_status_stream(spark, landing, kind, root).count() == 60
+    before = VersionedStore(spark, f"{root}/table").files["status"]
+    deliver([(61, "a7", "APPROVED"), (7, "a7", "PENDING"), (62, None, "REJECTED")])
+    got = {r.application_id: (r.status, r.changes) for r in streaming.latest_status_stream(spark, landing, kind, root).collect()}
+    assert len(got) == 60 and got["a7"] == ("APPROVED", 2) and got[None] == ("REJECTED", 2) and got["a8"] == ("PENDING", 1)
+    after = VersionedStore(spark, f"{root}/table").files["status"]
+    assert before.keys() == after.keys() and 1 <= sum(before[b] != after[b] for b in before) <= 2
+
+
 def test_daily_decisions_do_not_depend_on_batching(spark, data_root):
     src = os.path.join(data_root, "sf0.001")
     feed = read_feed(spark, src, "application_updates")
