@@ -9,9 +9,10 @@ stage.  Ids ending in ``0`` form the holdout.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from lendlake.functions import as_date, delinquent_at, month_start
 from lendlake.operators import dedup_by_key
 from lendlake.plans.applications import age_in_years
 from lendlake.plans.gold import DEFAULT_CUTOFF
+from lendlake.sources import shared_dir
 
 
 def _holdout(id_col: str) -> F.Column:
@@ -40,7 +42,9 @@ def _with_numeric(df: DataFrame, cols: list[str]) -> tuple[DataFrame, list[str]]
 def fit_and_score(df: DataFrame, categorical: list[str], numeric: list[str], penalty: float = 0.01) -> DataFrame:
     """Train on the labelled rows outside the holdout and score every row by its id, the first column.
 
-    The features are read for each step of the training, so store them first.
+    The features are read for each step of the training, so store them first.  The
+    classifier is stored and read back: a freshly trained one refers to its session,
+    which can't be sent to tasks once the session has observed a query.
     """
     id_col = df.columns[0]
     df = df.select("*", *[F.coalesce(F.col(c).cast("string"), F.lit("<null>")).alias(f"__{c}_s")
@@ -55,8 +59,10 @@ def fit_and_score(df: DataFrame, categorical: list[str], numeric: list[str], pen
     lr = LogisticRegression(featuresCol="__features", labelCol="label", standardization=True,
                             maxIter=100, regParam=penalty)
     train = df.where(F.col("label").isNotNull() & ~F.col("in_holdout"))
-    model = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train)
-    scored = model.transform(df)
+    *prepare, trained = Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(train).stages
+    path = f"{shared_dir(df.sparkSession)}/lendlake/models/{uuid.uuid4().hex}"
+    trained.save(path)
+    scored = PipelineModel([*prepare, LogisticRegressionModel.load(path)]).transform(df)
     return scored.select(id_col, "in_holdout", vector_to_array("probability")[1].alias("score"))
 
 

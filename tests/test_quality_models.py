@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lendlake import jobs
@@ -57,6 +58,21 @@ def test_risk_model_scores_every_loan_and_keeps_up_with_the_credit_score(spark,
     assert len(held) > 100 and _auc([(r.score, r.label) for r in held]) >= by_score - 0.01
 
 
+def _observe_a_query(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+
+
+def test_approval_scores_in_a_session_that_observed_a_query(spark):
+    _observe_a_query(spark)
+    rows = [(f"A{i}", "P", "APP", float(i), 12, 400 + 10 * i, 1, i % 10 == 0, float(i > 15)) for i in range(30)]
+    df = spark.createDataFrame(rows, "application_id string, product string, channel string, requested_amount double, term_months int, "
+                                     "credit_score int, applied_month_of_year int, in_holdout boolean, label double")
+    scores = {r.application_id: r.score for r in models.fit_and_score(df, **models.APPROVAL_FEATURES).collect()}
+    assert len(scores) == 30 and scores["A0"] < 0.5 < scores["A29"]
+
+
 def test_row_conservation_balanced_on_real_tables(spark, src):
     rows = jobs.check_row_conservation(spark, src).collect()
     assert len(rows) == 4 and all(r.balanced for r in rows)
