@@ -73,6 +73,15 @@ def test_approval_scores_in_a_session_that_observed_a_query(spark):
     assert len(scores) == 30 and scores["A0"] < 0.5 < scores["A29"]
 
 
+def test_delinquency_scores_in_a_session_that_observed_a_query(spark):
+    _observe_a_query(spark)
+    rows = [(f"D{i}", "P", "APP", "MASS", 900.0, 800.0, 0.5, 12, 900 - 10 * i, 40, i % 10 == 0, float(i > 15)) for i in range(30)]
+    df = spark.createDataFrame(rows, "disbursement_id string, product string, channel string, segment string, requested_amount double, disbursed_amount double, "
+                                     "annual_interest_rate double, term_months int, credit_score int, age int, in_holdout boolean, label double")
+    scores = {r.disbursement_id: r.score for r in models.fit_and_score(df, **models.DELINQUENCY_FEATURES).collect()}
+    assert len(scores) == 30 and scores["D0"] < 0.5 < scores["D29"]
+
+
 def test_row_conservation_balanced_on_real_tables(spark, src):
     rows = jobs.check_row_conservation(spark, src).collect()
     assert len(rows) == 4 and all(r.balanced for r in rows)
