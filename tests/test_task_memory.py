@@ -3,6 +3,7 @@
 from helpers import typed_apps
 
 from lendlake.operators import dedup_by_key, dedup_exact
+from lendlake.plans import loanbook
 
 
 def _plan(df, capsys):
@@ -21,3 +22,16 @@ def test_rows_are_dealt_by_key_before_they_are_sorted_or_compared(spark, capsys)
         lines = _plan(deduped, capsys)
         assert _deepest(lines, "Exchange") > _deepest(lines, "Aggregate")
         assert deduped.count() == 1
+
+
+def test_installments_are_summed_per_loan_and_day_before_they_meet_the_loans(spark, capsys):
+    loans = spark.sql("select * from values ('D1', 'A1') as loans(disbursement_id, application_id)")  # Spark knows it is small
+    installments = spark.createDataFrame(
+        [(loan, "2026-01-20", 10.0, "2026-01-02", 10.0) for loan in ("D1", "D1", "D2")],
+        "disbursement_id string, due_date string, due_amount double, paid_at string, paid_amount double",
+    ).selectExpr("disbursement_id", "date(due_date) as due_date", "due_amount", "date(paid_at) as paid_at", "paid_amount")
+    for query, day in ((loanbook.next_due_installment, "due_date"),):
+        found = query(loans, installments)
+        lines = _plan(found, capsys)
+        assert _deepest(lines, "Join") < _deepest(lines, "HashAggregate", f"{day}#")
+        assert [row.disbursement_id for row in found.collect()] == ["D1"]
