@@ -3,7 +3,7 @@
 from helpers import typed_apps
 
 from lendlake.operators import dedup_by_key, dedup_exact
-from lendlake.plans import loanbook
+from lendlake.plans import accounts, loanbook
 
 
 def _plan(df, capsys):
@@ -30,7 +30,7 @@ def test_installments_are_summed_per_loan_and_day_before_they_meet_the_loans(spa
         [(loan, "2026-01-20", 10.0, "2026-01-02", 10.0) for loan in ("D1", "D1", "D2")],
         "disbursement_id string, due_date string, due_amount double, paid_at string, paid_amount double",
     ).selectExpr("disbursement_id", "date(due_date) as due_date", "due_amount", "date(paid_at) as paid_at", "paid_amount")
-    for query, day in ((loanbook.next_due_installment, "due_date"),):
+    for query, day in ((loanbook.next_due_installment, "due_date"), (accounts.loan_account_statement, "day")):
         found = query(loans, installments)
         lines = _plan(found, capsys)
         assert _deepest(lines, "Join") < _deepest(lines, "HashAggregate", f"{day}#")
