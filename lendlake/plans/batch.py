@@ -217,17 +217,17 @@ def strict_referential_cleaning(spark: SparkSession, raw: dict[str, DataFrame],
     write_table(customers, f"{root}/customers")
     customers = read_table(spark, f"{root}/customers")
     steps = [
-        ("loan_applications", clean_loan_applications(raw["loan_applications"]), customers, "customer_id",
+        ("loan_applications", clean_loan_applications(raw["loan_applications"]), True, "customer_id",
          "missing customer"),
-        ("disbursements", typed_disbursements(raw["disbursements"]), None, "application_id",
+        ("disbursements", typed_disbursements(raw["disbursements"]), False, "application_id",
          "missing application"),
-        ("installments", typed_installments(raw["installments"]), None, "disbursement_id",
+        ("installments", typed_installments(raw["installments"]), True, "disbursement_id",
          "missing disbursement"),
     ]
     counts = {}
     parent = customers
-    for name, child, _, key, reason in steps:
-        flagged = flag_orphans(child, parent, key, flag="quarantined").withColumn(
+    for name, child, unique_parent, key, reason in steps:
+        flagged = flag_orphans(child, parent, key, flag="quarantined", unique_parent=unique_parent).withColumn(
             "quarantine_reason", F.when(F.col("quarantined"), F.lit(reason)))
         got = _write_counted(flagged, f"{root}/{name}_checked", ("quarantined",))
         counts[name] = (got["clean"], got["quarantined"])
