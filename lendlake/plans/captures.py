@@ -20,7 +20,8 @@ def changed_ids(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
     """Ids (id, change) whose sets of distinct rows differ: inserted, deleted or changed."""
     columns = sorted(earlier.columns)
     side = lambda df, name: df.select(F.col(key).alias("id"), *row_fingerprint(columns), F.lit(name == "earlier").alias("earlier"), F.lit(name == "later").alias("later"))
-    rows = side(earlier, "earlier").unionByName(side(later, "later")).groupBy("id", "fingerprint_1", "fingerprint_2")
+    # Dealt by id, the rows serve both groupings without another transfer.
+    rows = side(earlier, "earlier").unionByName(side(later, "later")).repartition("id").groupBy("id", "fingerprint_1", "fingerprint_2")
     rows = rows.agg(F.bool_or("earlier").alias("earlier"), F.bool_or("later").alias("later"))
     ids = rows.groupBy("id").agg(F.bool_or("earlier").alias("earlier"), F.bool_or("later").alias("later"), F.bool_and(F.col("earlier") & F.col("later")).alias("same"))
     return ids.where("not same").select("id", F.when(~F.col("earlier"), "inserted").when(~F.col("later"), "deleted").otherwise("changed").alias("change"))

@@ -3,7 +3,7 @@
 from helpers import typed_apps
 
 from lendlake.operators import dedup_by_key, dedup_exact
-from lendlake.plans import accounts, loanbook
+from lendlake.plans import accounts, captures, loanbook
 
 
 def _plan(df, capsys):
@@ -35,3 +35,11 @@ def test_installments_are_summed_per_loan_and_day_before_they_meet_the_loans(spa
         lines = _plan(found, capsys)
         assert _deepest(lines, "Join") < _deepest(lines, "HashAggregate", f"{day}#")
         assert [row.disbursement_id for row in found.collect()] == ["D1"]
+
+
+def test_extracts_are_compared_with_one_transfer(spark, capsys):
+    earlier = typed_apps(spark, [("A1", "P", "WEB", "2025-01-01", "PENDING"), ("A2", "P", "WEB", "2025-01-01", "PENDING")])
+    later = typed_apps(spark, [("A1", "P", "WEB", "2025-01-01", "APPROVED"), ("A2", "P", "WEB", "2025-01-01", "PENDING")])
+    found = captures.changed_ids(earlier, later, "application_id")
+    assert sum("Exchange" in line for line in _plan(found, capsys)) == 1
+    assert [tuple(row) for row in found.collect()] == [("A1", "changed")]
