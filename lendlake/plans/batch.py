@@ -35,6 +35,7 @@ from lendlake.plans.silver import (
 from lendlake.sources import VersionedStore, read_csv_delivery, read_table, write_sorted_csv, write_table
 from lendlake.sources.extracts import RAW_COLUMNS, check_columns
 from lendlake.sources.sinks import CSV_TEXT
+from lendlake.sources.tasks import fit_shuffles
 
 SILVER_TABLES = ["customers", "loan_applications", "disbursements", "installments",
                  "quarantine_orphan_disbursements", "quarantine_orphan_installments"]
@@ -61,7 +62,7 @@ def load_deliveries(spark: SparkSession, source_dir: str, root: str, multiline:
         found = read_csv_delivery(spark, f"{source_dir}/{name}.csv", columns, multiline)
         write_table(found.rows, f"{root}/{name}")
         write_table(found.malformed, f"{root}/malformed/{name}")
-        tables[name] = read_table(spark, f"{root}/{name}", found.rows.schema)
+        tables[name] = fit_shuffles(read_table(spark, f"{root}/{name}", found.rows.schema))
     return tables
 
 
