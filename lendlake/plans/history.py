@@ -99,11 +99,12 @@ def _record_changes(disbursements: DataFrame, installments: DataFrame, feed: Dat
     per_dates = installments.where("due_date is not null").groupBy("disbursement_id", "due_date", "paid_at").agg(F.count("*").alias("n"))
     due = loans.join(per_dates, "disbursement_id").withColumn("start", F.greatest("disbursed_at", "due_date"))
     unpaid = due.where("paid_at is null or paid_at > start")
+    begins, ends = F.struct(F.col("start").alias("day"), F.col("n").alias("by")), F.struct(F.col("paid_at").alias("day"), (-F.col("n")).alias("by"))
+    overdue = unpaid.select("application_id", F.inline(F.array(begins, ends))).where("day is not null")
     return (
         _changes(decisions, "day", "rejections", F.col("moved"))
         .unionByName(_changes(loans, "disbursed_at", "loans", F.lit(1)))
-        .unionByName(_changes(unpaid, "start", "overdue", F.col("n")))
-        .unionByName(_changes(unpaid.where("paid_at is not null"), "paid_at", "overdue", -F.col("n")))
+        .unionByName(_changes(overdue, "day", "overdue", F.col("by")))
         .groupBy("application_id", "day").agg(*[F.sum(c).alias(c) for c in _COUNTS])
     )
 
@@ -125,7 +126,8 @@ def applicant_record_at_application(applications: DataFrame, disbursements: Data
         *key, F.greatest("day", "first_day").alias("day"), *_COUNTS, F.lit(False).alias("filed"))
     filed = _changes(rows, "applied_at", "applications", F.lit(0), "customer_id").withColumn("filed", F.lit(True))
     started = _changes(first, "first_day", "applications", F.lit(1), "customer_id").withColumn("filed", F.lit(False))
-    days = happened.unionByName(filed).unionByName(started).groupBy(*key, "day").agg(
+    # Dealt by application once, for the sums per day and for the running sums over them.
+    days = happened.unionByName(filed).unionByName(started).repartition(*key).groupBy(*key, "day").agg(
         *[F.sum(c).alias(c) for c in _COUNTS], F.max("filed").alias("filed"))
 
     def before(window) -> list:
@@ -145,8 +147,8 @@ def applicant_record_at_application(applications: DataFrame, disbursements: Data
     other = F.col("filing.only").isNull() | F.col("last.only").isNull() | (F.col("filing.only") != F.col("last.only"))
     seen = seen.withColumn("turn", F.when(F.col("filing").isNotNull() & other, F.struct(F.col("last.day").alias("day"))))
     customer = seen.select(
-        "customer_id", "day", "last", F.last("turn", ignorenulls=True).over(earlier)["day"].alias("other_day"),
-        *[c.alias(n) for n, c in zip(_COUNTS, before(in_order))])
+        "customer_id", "day", "filing", "last", F.last("turn", ignorenulls=True).over(earlier)["day"].alias("other_day"),
+        *[c.alias(n) for n, c in zip(_COUNTS, before(in_order))]).where("filing is not null").drop("filing")  # only these days are asked for
     last_day = F.when(F.col("last.only").eqNullSafe(F.col("application_id")), F.col("other_day")).otherwise(F.col("last.day"))
     count = lambda name: F.col(name) - F.col(f"own_{name}")
     return own.where("filed").join(customer, ["customer_id", "day"]).select(
