@@ -17,16 +17,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators import segmented_sums
+from lendlake.operators import dedup_by_key, segmented_sums
 from lendlake.plans import batch, feeds, gold
 from lendlake.plans.silver import (
     clean_loan_applications,
     flag_orphan_disbursements,
     flag_orphan_installments,
+    type_installments,
     typed_disbursements,
-    typed_installments,
 )
-from lendlake.sources import VersionedStore
+from lendlake.sources import RAW_COLUMNS, VersionedStore
+from lendlake.sources.extracts import check_columns
 
 CELL = ["metric", "product", "channel", "applied_month"]
 #: What the sums of a cell mean, by metric.
@@ -83,9 +84,12 @@ def _store_snapshot(store: VersionedStore, raw: dict[str, DataFrame]) -> None:
     """The clean tables as of the extract; orphans stay in their table, marked as quarantined."""
     store.put("applications", feeds.with_status_history(clean_loan_applications(raw["loan_applications"])), "application_id")
     store.put("loans", flag_orphan_disbursements(typed_disbursements(raw["disbursements"]), store.read("applications")), "application_id")
-    clean = store.read("loans").where("not quarantined")
-    installments = flag_orphan_installments(typed_installments(raw["installments"]), clean)
-    store.put("installments", feeds.with_payment_history(installments, F.col("quarantined")).drop("quarantined"), "installment_id")
+    clean, columns = store.read("loans").where("not quarantined"), RAW_COLUMNS["installments"]
+    # Checked before repeats go, so that one deal serves for removing them and for storing the rest.
+    checked = flag_orphan_installments(check_columns(raw["installments"], "installments", columns).select(*columns), clean)
+    single = dedup_by_key(store.deal(checked, "installment_id"), ["bucket", "installment_id"], dealt=True)
+    installments = feeds.with_payment_history(type_installments(single, "quarantined"), F.col("quarantined")).drop("quarantined")
+    store.put("installments", installments, "installment_id", dealt=True)
 
 
 def _apply(store: VersionedStore, statuses: DataFrame, payments: DataFrame, cutoff: dt.date | str) -> None:
@@ -105,10 +109,12 @@ def _apply(store: VersionedStore, statuses: DataFrame, payments: DataFrame, cuto
     touched = store.touched(payments.select("installment_id").union(freed.select("installment_id")), "installment_id")
     old = store.read("installments", touched)
     clean_loans = store.read("loans").where("not quarantined")
-    merged = feeds.merge_installment_payments(old, payments, clean_loans, payments.select("installment_id").limit(0))
+    # Only quarantined rows have to meet the released loans.
     free = released.select("disbursement_id", F.lit(True).alias("__free"))
-    merged = merged.join(free, "disbursement_id", "left").withColumn("__quarantined", F.col("__quarantined") & F.col("__free").isNull())
-    store.put("installments", merged.select(*old.columns), "installment_id", touched)
+    held = old.where("__quarantined").join(free, "disbursement_id", "left").withColumn("__quarantined", F.col("__free").isNull())
+    freed_rows = old.where("not __quarantined").unionByName(held.select(*old.columns))
+    merged = feeds.merge_installment_payments(freed_rows, payments, clean_loans, payments.select("installment_id").limit(0), store.deal)
+    store.put("installments", merged.select(*old.columns), "installment_id", touched, dealt=True)
 
     sums = ["due_n", "delinquent_n"]
     changed = _added([_loan_sums(store.read("installments", touched), cutoff), _loan_sums(old, cutoff, -1)], ["disbursement_id"], sums)

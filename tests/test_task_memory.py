@@ -1,9 +1,11 @@
 """Where rows are dealt and summed, so that no task holds more the larger the tables are."""
 
 from helpers import typed_apps
+from pyspark.sql import functions as F
 
 from lendlake.operators import dedup_by_key, dedup_exact
-from lendlake.plans import accounts, captures, history, loanbook
+from lendlake.plans import accounts, captures, feeds, history, loanbook
+from lendlake.sources import VersionedStore
 
 
 def _plan(df, capsys):
@@ -56,3 +58,23 @@ def test_applicant_records_deal_the_changes_of_an_application_once(spark, capsys
     deals = [line.split("hashpartitioning(")[1] for line in lines if "Exchange hashpartitioning(customer_id" in line]
     assert deals and not any("application_id" in deal and "day#" in deal for deal in deals)
     assert [tuple(row)[3:] for row in found.orderBy("applied_at").collect()] == [(0, None, 0, 0, 0), (1, 59, 0, 1, 1)]
+
+
+def test_installments_are_merged_and_stored_with_one_deal(spark, capsys, tmp_path):
+    store = VersionedStore(spark, str(tmp_path), buckets=4)
+    rows = spark.createDataFrame([("I1", "D1", "5"), ("I1", "D1", "7"), ("I2", "D1", "5"), (None, "D1", "5")], "installment_id string, disbursement_id string, paid_amount string")
+    single = dedup_by_key(store.deal(rows, "installment_id"), ["bucket", "installment_id"], dealt=True)
+    assert sum("Exchange" in line for line in _plan(single, capsys)) == 1
+    base = feeds.with_payment_history(single.selectExpr(
+        "installment_id", "disbursement_id", "'1' as installment_number", "date'2025-01-01' as due_date", "5d as due_amount",
+        "cast(null as date) as paid_at", "double(paid_amount) as paid_amount", "false as is_paid"), F.lit(False))
+    changes = spark.sql(
+        "select id as change_id, inst as installment_id, loan as disbursement_id, '2026-03-01' as paid_at, '9' as paid_amount, timestamp_ntz'2026-03-02 00:00:00' as updated_at "
+        "from values (1L, 'I2', 'D1'), (2L, 'I3', 'D1'), (3L, 'I4', 'D9'), (4L, null, 'D1') as t(id, inst, loan)")
+    loans, none = spark.sql("select 'D1' as disbursement_id"), changes.select("installment_id").limit(0)
+    joined = feeds.merge_installment_payments(base, changes, loans, none)
+    merged = feeds.merge_installment_payments(base, changes, loans, none, store.deal)
+    assert merged.count() == 6 and merged.exceptAll(joined).count() == joined.exceptAll(merged).count() == 0
+    store.put("installments", merged, "installment_id", dealt=True)
+    assert store.read("installments").exceptAll(joined).count() == 0
+    assert store.read("installments", store.touched(changes.where("change_id = 1"), "installment_id")).where("installment_id = 'I2' and is_paid").count() == 1
